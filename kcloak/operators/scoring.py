@@ -81,6 +81,9 @@ class CandidateCounts:
             F.sum("n").cast("long").alias("n")
         )).df
         self._classes = self._node_class.select("class").distinct()
+        # Per-node tables derived once and kept local; every measure reads them.
+        self._support: DataFrame | None = None
+        self._entropy: DataFrame | None = None
 
     # ---- counts -------------------------------------------------------
     def node_class_counts(self) -> DataFrame:
@@ -89,10 +92,12 @@ class CandidateCounts:
 
     def node_support(self) -> DataFrame:
         """attribute, node, n for every node of the trees (0 when none)."""
-        sums = self._node_class.groupBy("attribute", "node").agg(F.sum("n").alias("n"))
-        return self.tree.select("attribute", "node").join(sums, ["attribute", "node"], "left").select(
-            "attribute", "node", F.coalesce("n", F.lit(0)).cast("long").alias("n")
-        )
+        if self._support is None:
+            sums = self._node_class.groupBy("attribute", "node").agg(F.sum("n").alias("n"))
+            self._support = SizedTable(self.tree.select("attribute", "node").join(sums, ["attribute", "node"], "left").select(
+                "attribute", "node", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+            )).df
+        return self._support
 
     def _children(self) -> DataFrame:
         return self.tree.filter(F.col("parent").isNotNull()).select(
@@ -128,6 +133,11 @@ class CandidateCounts:
     # ---- measures -----------------------------------------------------
     def node_entropy(self) -> DataFrame:
         """attribute, node, n, entropy = -sum p log2 p over the node's classes; nodes with n > 0."""
+        if self._entropy is None:
+            self._entropy = SizedTable(self._node_entropy()).df
+        return self._entropy
+
+    def _node_entropy(self) -> DataFrame:
         g = self.node_class_counts().groupBy("attribute", "node").agg(
             F.sum("n").alias("n"), F.array_sort(F.collect_list("n")).alias("counts")
         )

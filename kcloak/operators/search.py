@@ -19,9 +19,10 @@ How it runs on Spark:
   the driver from one score row per interior node; its size is bounded by
   the hierarchies, not by the data.
 * Each step only splits classes and the set of complete rows is fixed, so k
-  never rises along the order.  The stop is found by bisection (about
-  log2(steps) probes), then the k of the remaining earlier steps is measured
-  in one job that evaluates several cuts at once.
+  never rises along the order.  One job measures k under several cuts at
+  once (each compressed tuple is expanded once per cut, then aggregated with
+  a map-side partial phase); the search measures consecutive batches of
+  steps, doubling the batch, until it reaches the stop.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ from kcloak.operators.recode import identity_labels, label_at_step, recode, step
 from kcloak.operators.scoring import CandidateCounts
 
 
+# Steps measured by the first job of a search; later jobs double it.
+FIRST_BATCH = 8
+
+
 class InfeasibleError(ValueError):
     """The requested k cannot be reached: complete rows are fewer than k."""
 
@@ -122,13 +127,15 @@ class SearchSpace:
 
     ``df`` is the input table; ``qids`` its quasi-identifier columns (each with
     a tree in ``edges`` under the same name, or under ``attribute_of[q]``);
-    ``sensitive`` the sensitive column.  Raw values are matched to nodes with
-    trimming, rows are collapsed to weighted tuples and the result persisted.
+    ``sensitive`` the sensitive column; ``weight`` optionally names a column
+    of row counts when ``df`` is already collapsed.  Raw values are matched to
+    nodes with trimming, rows are collapsed to weighted tuples and the result
+    persisted.
     """
 
     def __init__(
         self, df: DataFrame, edges: DataFrame, qids: Sequence[str], sensitive: str,
-        attribute_of: Mapping[str, str] | None = None,
+        attribute_of: Mapping[str, str] | None = None, weight: str | None = None,
     ):
         self.spark: SparkSession = df.sparkSession
         self.qids = list(qids)
@@ -137,8 +144,12 @@ class SearchSpace:
         self.attributes = [self.attribute_of[q] for q in self.qids]
         self.edges = edges.filter(F.col("attribute").isin(self.attributes))
         labels = SizedTable(identity_labels(self.edges))
-        nodes = recode(df.select(*self.qids, sensitive), labels, self.qids, self.attribute_of)
-        self.compressed = compress(nodes, self.qids + [sensitive], out="w").persist(StorageLevel.MEMORY_AND_DISK)
+        # Collapse identical raw rows first (one hash aggregate with a map-side
+        # phase), so trimming and lookups run once per distinct raw tuple.
+        cols = self.qids + [sensitive] + ([weight] if weight else [])
+        raw = compress(df.select(*cols), self.qids + [sensitive], weight=weight, out="w")
+        nodes = recode(raw, labels, self.qids, self.attribute_of)
+        self.compressed = compress(nodes, self.qids + [sensitive], weight="w", out="w").persist(StorageLevel.MEMORY_AND_DISK)
         self.counts = CandidateCounts(self.compressed, self.edges, self.qids, sensitive, "w", self.attribute_of)
         tot = self.compressed.agg(
             F.coalesce(F.sum("w"), F.lit(0)).alias("rows"),
@@ -217,13 +228,15 @@ class SearchSpace:
         n = len(order)
         if n == 0:
             return outcome
-        lo, hi, first = 1, n, None
-        while lo <= hi:
-            mid = (lo + hi) // 2
-            if self.k_at(mid) <= target_k:
-                first, hi = mid, mid - 1
-            else:
-                lo = mid + 1
+        # Measure consecutive batches of steps, doubling the batch each time:
+        # every step up to the stop is measured once (the trace needs them
+        # all) in about log2(stop / FIRST_BATCH) jobs.
+        lo, batch, first = 1, FIRST_BATCH, None
+        while lo <= n and first is None:
+            hi = min(n, lo + batch - 1)
+            ks = self.k_at_steps(range(lo, hi + 1))
+            first = next((i for i in range(lo, hi + 1) if ks[i] <= target_k), None)
+            lo, batch = hi + 1, batch * 2
         last = first if first is not None else n
         ks = self.k_at_steps(range(1, last + 1))
         for s in order[:last]:

@@ -35,14 +35,39 @@ def current_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(census(spark, data_dir), "record_id", "received_at")
 
 
+# Parsed hierarchies per session and source file, reused while the file is unchanged.
+_PARSED: dict = {}
+
+
+def _source_stamp(spark: SparkSession, path: str):
+    """Path, modification time and size of every file behind a table (Spark's file metadata column)."""
+    meta = spark.read.parquet(path).select(
+        F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"), F.col("_metadata.file_size")
+    ).distinct()
+    return tuple(sorted(tuple(r) for r in meta.collect()))
+
+
+def _parsed(spark: SparkSession, data_dir: str, table: str, build):
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    key = (id(spark), table, path)
+    stamp = _source_stamp(spark, path)
+    hit = _PARSED.get(key)
+    if hit is None or hit[0] != stamp:
+        hit = (stamp, build())
+        _PARSED[key] = hit
+    return hit[1]
+
+
 def standard_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated edges of the latest standard hierarchy document."""
-    return named_hierarchy(read_table(spark, data_dir, "taxonomy_docs"), STANDARD_HIERARCHY)
+    """Validated edges of the latest standard hierarchy document (parsed once per unchanged source)."""
+    return _parsed(spark, data_dir, "taxonomy_docs",
+                   lambda: named_hierarchy(read_table(spark, data_dir, "taxonomy_docs"), STANDARD_HIERARCHY))
 
 
 def district_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated district hierarchy (attribute ``district``) from its edge list."""
-    return edge_list_hierarchy(read_table(spark, data_dir, "district_edges"))
+    """Validated district hierarchy (attribute ``district``) from its edge list (parsed once per unchanged source)."""
+    return _parsed(spark, data_dir, "district_edges",
+                   lambda: edge_list_hierarchy(read_table(spark, data_dir, "district_edges")))
 
 
 def with_district(spark: SparkSession, data_dir: str) -> DataFrame:

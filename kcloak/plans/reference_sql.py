@@ -205,7 +205,25 @@ SELECT w.node, w.path, CAST(w.depth AS INTEGER) AS depth,
        CAST((SELECT count(*) FROM leaf_paths p WHERE p.node = w.node) AS BIGINT) AS n_leaves
 FROM walk w WHERE w.depth > 0"""
 
+# Brute force: for every arrival day, all rows received on or before it.
+STREAM_K_MONITOR = STANDARD_TREE_CTE + """, g AS (""" + _level_one_row_sql() + """
+), flagged AS (
+  SELECT CAST(received_at AS DATE) AS day, """ + ", ".join(_QIDS) + """,
+         (""" + " AND ".join(f"{c} IS NOT NULL" for c in _QIDS + ["income"]) + """) AS complete
+  FROM g
+), days AS (SELECT DISTINCT day AS d FROM flagged
+), totals AS (
+  SELECT d, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE complete) AS BIGINT) AS complete_rows
+  FROM days JOIN flagged ON flagged.day <= d GROUP BY d
+), sizes AS (
+  SELECT d, count(*) AS n FROM days JOIN flagged ON flagged.day <= d WHERE complete
+  GROUP BY d, """ + ", ".join(_QIDS) + """
+), k AS (SELECT d, CAST(min(n) AS BIGINT) AS k FROM sizes GROUP BY d)
+SELECT totals.d AS received_day, rows, complete_rows, k FROM totals LEFT JOIN k ON k.d = totals.d"""
+
 QUERIES: dict[str, str] = {
+    "stream_k_monitor": STREAM_K_MONITOR,
+    "stream_record_upsert": CURRENT_RECORDS,
     "taxonomy_from_json": TAXONOMY_EDGES,
     "taxonomy_nodes": TAXONOMY_NODES,
     "taxonomy_paths": TAXONOMY_PATHS,

@@ -13,6 +13,7 @@ from kcloak.operators.recode import cut_labels, recode
 from kcloak.operators.search import initial_cut, specialize, tree_shapes
 from kcloak.plans import anonymization, audits, hierarchies, reference_sql
 from kcloak.plans.census import CENSUS_QIDS, census, standard_edges
+from kcloak.streaming import jobs as streaming_jobs
 
 TABLES = ["census_records", "census_csv_lines", "taxonomy_docs", "district_edges", "release_requests"]
 
@@ -39,6 +40,8 @@ JOBS = {
     "census_record_upsert": audits.census_record_upsert,
     "feasibility_check": anonymization.feasibility,
     "district_paths": hierarchies.district_hierarchy_paths,
+    "stream_k_monitor": streaming_jobs.stream_k_monitor,
+    "stream_record_upsert": streaming_jobs.stream_record_upsert,
 }
 
 
@@ -134,3 +137,34 @@ def test_labels_are_the_value_or_an_ancestor(spark, small_dir, space):
         p = paths.filter(F.col("attribute") == q).select(F.col("node").alias("__n"), F.col("path").alias("__p"))
         bad = joined.join(p, F.regexp_replace(F.col(f"raw_{q}"), r"^[\x00-\x20]+|[\x00-\x20]+$", "") == F.col("__n"), "left")
         assert bad.filter(~F.array_contains("__p", F.col(q))).count() == 0
+
+
+def test_request_outcomes_match_direct_runs(spark, data_root):
+    import tempfile
+
+    from kcloak.operators.search import InfeasibleError, SearchSpace
+    from kcloak.plans.census import district_edges
+    from kcloak.plans.requests import DocumentCatalog, distinct_requests, run_requests
+    from kcloak.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = census(spark, folder)
+    docs = read_table(spark, folder, "taxonomy_docs")
+    requests = read_table(spark, folder, "release_requests")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {o[0]: o for o in run_requests(spark, requests, rows, docs, district_edges(spark, folder), out)}
+    assert set(got) == {r["request_id"] for r in distinct_requests(requests).collect()}
+    catalog = DocumentCatalog(docs, district_edges(spark, folder))
+    for r in distinct_requests(requests).collect():
+        status = got[r["request_id"]][1]
+        if status == "invalid":
+            continue
+        space = SearchSpace(rows, catalog.edges_for(r["taxonomy_doc_id"], list(r["qids"])), list(r["qids"]), r["sensitive"])
+        try:
+            outcome = space.search(r["k"])
+        except InfeasibleError:
+            assert status == "infeasible"
+            continue
+        rep = space.report(outcome, space.release(outcome.accepted_steps)).first()
+        assert got[r["request_id"]] == (r["request_id"], "done", rep["final_k"], rep["n_classes"], rep["suppressed_rows"])
+        assert rep["final_k"] >= r["k"]

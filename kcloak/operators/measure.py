@@ -33,6 +33,17 @@ def compress(df: DataFrame, cols: Sequence[str], weight: str | None = None, out:
     return df.groupBy(*cols).agg(w.cast("long").alias(out))
 
 
+def with_row_ids(df: DataFrame, partitions: int | None = None, id_col: str = "row_id") -> DataFrame:
+    """Give every row a unique (not consecutive) id and hash-partition on it.
+
+    Ids come from ``monotonically_increasing_id`` (partition index in the high
+    bits), so no task sees more than its own rows; repartitioning on the id
+    spreads weighted tuples evenly whatever their original layout.
+    """
+    out = df.withColumn(id_col, F.monotonically_increasing_id())
+    return out.repartition(partitions, id_col) if partitions else out.repartition(id_col)
+
+
 def equivalence_classes(
     df: DataFrame, qids: Sequence[str], sensitive: str | None = None, weight: str | None = None,
     out: str = "class_size",

@@ -22,6 +22,10 @@ from kcloak.functions.joins import SizedTable
 from kcloak.functions.text import trim_controls
 
 
+# Separates attribute and label in composite lookup keys (never part of a label).
+_SEP = "\u001f"
+
+
 def lookup_table(edges: DataFrame) -> DataFrame:
     """attribute, node, path, depth for nodes a value may match (not top nodes)."""
     return edges.filter(F.col("depth") > 0).select("attribute", "node", "path", "depth")
@@ -100,16 +104,19 @@ def recode(
     ``<column><suffix>`` and the original column stays.
     """
     attribute_of = dict(attribute_of or {})
+    # Every column joins the same table on one composite key (attribute, unit
+    # separator, node), so the planner builds and broadcasts it once and
+    # reuses it for all the lookups.
+    table = labels.df.select(F.concat("attribute", F.lit(_SEP), "node").alias("key"), "label")
     out = df
     for i, c in enumerate(columns):
         attr = attribute_of.get(c, c)
-        key, lab = f"__lk{i}", f"__lb{i}"
-        side = labels.side(
-            labels.df.filter(F.col("attribute") == F.lit(attr)).select(F.col("node").alias(key), F.col("label").alias(lab))
-        )
+        side = labels.side(table.alias(f"__t{i}"))
         probe = trim_controls(F.col(c)) if trim else F.col(c)
         tmp = f"__lv{i}"
-        out = out.withColumn(tmp, probe).join(side, F.col(tmp) == F.col(key), "left")
+        out = out.withColumn(tmp, F.concat(F.lit(attr + _SEP), probe)).join(
+            side, F.col(tmp) == F.col(f"__t{i}.key"), "left"
+        )
         target = f"{c}{suffix}" if suffix else c
-        out = out.withColumn(target, F.col(lab)).drop(tmp, key, lab)
+        out = out.withColumn(target, F.col(f"__t{i}.label")).drop(tmp).drop(F.col(f"__t{i}.key")).drop(F.col(f"__t{i}.label"))
     return out

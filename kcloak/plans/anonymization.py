@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from kcloak.functions.joins import SizedTable
 from kcloak.functions.text import trim_controls
-from kcloak.operators.measure import class_size_histogram, complete, compress, equivalence_classes, k_summary
+from kcloak.operators.measure import (
+    class_size_histogram, complete, compress, equivalence_classes, k_summary, with_row_ids,
+)
 from kcloak.operators.recode import cut_labels, identity_labels, level_labels, recode
 from kcloak.operators.scoring import CandidateCounts
 from kcloak.operators.search import InfeasibleError, SearchSpace, Step, trace_frame
@@ -59,6 +61,11 @@ def compressed_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return compress(census(spark, data_dir), CENSUS_QIDS + [SENSITIVE])
 
 
+def rebalanced_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted raw tuples of the census, each with a unique row_id, hash-partitioned on it."""
+    return with_row_ids(compressed_census(spark, data_dir))
+
+
 def example_cut_labels(spark: SparkSession, data_dir: str):
     edges = standard_edges(spark, data_dir)
     cut = specialize_sequence(edges, CENSUS_QIDS, EXAMPLE_SPECIALIZATIONS)

@@ -168,3 +168,10 @@ def test_request_outcomes_match_direct_runs(spark, data_root):
         rep = space.report(outcome, space.release(outcome.accepted_steps)).first()
         assert got[r["request_id"]] == (r["request_id"], "done", rep["final_k"], rep["n_classes"], rep["suppressed_rows"])
         assert rep["final_k"] >= r["k"]
+
+
+def test_row_ids_are_unique_and_rows_kept(spark, small_dir):
+    out = anonymization.rebalanced_tuples(spark, small_dir)
+    stats = out.agg(F.count("*").alias("n"), F.countDistinct("row_id").alias("ids"), F.sum("row_count").alias("rows")).first()
+    assert stats["n"] == stats["ids"] == anonymization.compressed_census(spark, small_dir).count()
+    assert stats["rows"] == census(spark, small_dir).count()

@@ -270,7 +270,8 @@ def release_census(spark: SparkSession, df: DataFrame, edges: DataFrame, out_dir
 def census_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the current census (latest delivery per record) at k = 100, with a report."""
     edges = standard_edges(spark, data_dir)
-    return release_census(spark, current_census(spark, data_dir), edges, job_folder(spark, "census_release"))
+    current = current_census(spark, data_dir, CENSUS_QIDS + [SENSITIVE])
+    return release_census(spark, current, edges, job_folder(spark, "census_release"))
 
 
 def search_steps_frame(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:

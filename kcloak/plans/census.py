@@ -30,9 +30,17 @@ def census(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_records")
 
 
-def current_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of every record_id (re-deliveries count once)."""
-    return latest_per_key(census(spark, data_dir), "record_id", "received_at")
+def current_census(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The latest delivery of every record_id (re-deliveries count once).
+
+    With ``columns`` only those (plus record_id and received_at) are carried
+    through the shuffle; rows equal in record_id and received_at are equal
+    throughout, so projecting first picks the same version.
+    """
+    rows = census(spark, data_dir)
+    if columns is not None:
+        rows = rows.select("record_id", "received_at", *[c for c in columns if c not in ("record_id", "received_at")])
+    return latest_per_key(rows, "record_id", "received_at")
 
 
 # Parsed hierarchies per session and source file, reused while the file is unchanged.

@@ -175,3 +175,14 @@ def test_row_ids_are_unique_and_rows_kept(spark, small_dir):
     stats = out.agg(F.count("*").alias("n"), F.countDistinct("row_id").alias("ids"), F.sum("row_count").alias("rows")).first()
     assert stats["n"] == stats["ids"] == anonymization.compressed_census(spark, small_dir).count()
     assert stats["rows"] == census(spark, small_dir).count()
+
+
+def test_release_job_uses_current_records(spark, small_dir):
+    from kcloak.operators.search import SearchSpace
+    from kcloak.operators.upsert import latest_per_key
+
+    got = anonymization.census_release_job(spark, small_dir)
+    current = latest_per_key(census(spark, small_dir), "record_id", "received_at")
+    space = SearchSpace(current, standard_edges(spark, small_dir), CENSUS_QIDS, "income")
+    want = space.release(space.search(100).accepted_steps)
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -11,7 +11,7 @@ from kcloak.operators.measure import k_anonymity
 from kcloak.operators.recode import level_labels, recode
 from kcloak.operators.search import InfeasibleError, SearchSpace
 
-# Education hierarchy of the fixture, children in document order.
+# Education hierarchy of the small census fixture (made up for the test), children in document order.
 EDUCATION_TREE = ("Any", [
     ("Without-Post-Secondary", [
         ("Preschool", []),
@@ -28,7 +28,8 @@ EDUCATION_TREE = ("Any", [
     ]),
 ])
 
-# (education, sex, work_hrs, rows with >50K, rows with <=50K): 34 rows in all.
+# Small census table made up for the test:
+# (education, sex, work_hrs, rows with >50K, rows with <=50K), 34 rows in all.
 FIXTURE = [
     ("9th", "M", 30, 0, 3), ("10th", "M", 32, 0, 4), ("11th", "M", 35, 2, 3), ("12th", "F", 37, 3, 1),
     ("Bachelors", "F", 42, 4, 2), ("Bachelors", "F", 44, 4, 0), ("Masters", "M", 44, 4, 0),

@@ -6,6 +6,7 @@ import pytest
 
 from kcloak.operators import hierarchy as H
 
+# Hierarchy documents below are made up for the test.
 GOOD = {
     "sex": {"parent": "Any", "leaves": [{"parent": "Male", "leaves": []}, {"parent": "Female", "leaves": []}]},
     "race": {"parent": "Any", "leaves": [
@@ -24,7 +25,7 @@ def docs(spark):
     rows = [
         (1, json.dumps(GOOD, indent=3)),
         (2, json.dumps(DUPLICATE)),
-        (3, json.dumps(GOOD)[:40]),  # truncated on purpose
+        (3, json.dumps(GOOD)[:40]),  # deliberately truncated, made up for the test
         (4, json.dumps(SHARED)),
         (5, '{"sex": {"parent": "Any", "leaves": ["Male"]}}'),
         (6, "[1, 2]"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kcloak.operators.synth import EDUCATION_BY_CODE, RANGES, expand, synthetic_rows
 
+# Value lists made up for the test.
 LISTS = {
     "workclass": ["Private", "State", "null"],
     "marital_status": ["Single", "Divorced"],

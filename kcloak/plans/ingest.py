@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kcloak.operators.synth import CENSUS_COLUMNS, expand, value_lists
 from kcloak.plans.anonymization import release_census
 from kcloak.plans.census import RELEASE_K, census, standard_edges
-from kcloak.plans.workspace import fresh_folder, job_folder
+from kcloak.plans.workspace import fresh_folder, input_key, job_folder
 from kcloak.sources.csv_io import read_csv, write_csv
 from kcloak.sources.csv_lines import ingest_lines, strict_scan
 from kcloak.sources.tables import read_table
@@ -20,8 +20,14 @@ def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_census_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of every extract file that parses cleanly; files with any bad line give none."""
-    return strict_scan(extract_lines(spark, data_dir))[0]
+    """Typed rows of every extract file that parses cleanly; files with any bad line give none.
+
+    Rejected files, with their first malformed line and its reason, are
+    written to the job's ``rejected_files`` table (replaced on every run).
+    """
+    rows, rejected = strict_scan(extract_lines(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(f"{job_folder(spark, 'csv_scan_strict', input_key(data_dir))}/rejected_files")
+    return rows
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:

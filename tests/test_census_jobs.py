@@ -186,3 +186,15 @@ def test_release_job_uses_current_records(spark, small_dir):
     space = SearchSpace(current, standard_edges(spark, small_dir), CENSUS_QIDS, "income")
     want = space.release(space.search(100).accepted_steps)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_search_does_not_depend_on_partitioning(spark, small_dir):
+    from kcloak.operators.search import SearchSpace
+
+    edges = standard_edges(spark, small_dir)
+    traces = []
+    for parts in (3, 11):
+        space = SearchSpace(census(spark, small_dir).repartition(parts), edges, CENSUS_QIDS, "income")
+        traces.append([(s.step, s.attribute, s.node, s.k, s.accepted) for s in space.search(20).steps])
+        space.close()
+    assert traces[0] == traces[1]

@@ -128,7 +128,7 @@ def test_first_step_violation_returns_roots(space):
     assert outcome.steps[0].k == 16
 
 
-def test_stepwise_equals_bisection(space):
+def test_stepwise_equals_batched_search(space):
     order = space.order()
     ks = [space.k_at(s.step) for s in order]
     assert ks == sorted(ks, reverse=True)

@@ -221,6 +221,47 @@ STREAM_K_MONITOR = STANDARD_TREE_CTE + """, g AS (""" + _level_one_row_sql() + "
 ), k AS (SELECT d, CAST(min(n) AS BIGINT) AS k FROM sizes GROUP BY d)
 SELECT totals.d AS received_day, rows, complete_rows, k FROM totals LEFT JOIN k ON k.d = totals.d"""
 
+# Entropy-based measures (floating point: compare within a relative 1e-9).
+_MEASURES = _NODE_CLASS + """, ent AS (
+  SELECT attribute, node, CAST(sum(n) AS BIGINT) AS n, -sum((n / tot) * log2(n / tot)) + 0.0 AS entropy
+  FROM (SELECT attribute, node, n, sum(n) OVER (PARTITION BY attribute, node) AS tot FROM nc WHERE n > 0)
+  GROUP BY attribute, node
+), interior AS (
+  SELECT t.attribute, t.node, ns.n FROM tree t JOIN ns ON ns.attribute = t.attribute AND ns.node = t.node
+  WHERE t.n_children > 0 AND ns.n > 0
+), split AS (
+  SELECT i.attribute, i.node, coalesce(sum(e.n / i.n * e.entropy), 0.0) + 0.0 AS split_entropy
+  FROM interior i JOIN tree c ON c.attribute = i.attribute AND c.parent = i.node
+  LEFT JOIN ent e ON e.attribute = c.attribute AND e.node = c.node
+  GROUP BY i.attribute, i.node
+), gain AS (
+  SELECT s.attribute, s.node,
+         CASE WHEN abs(e.entropy - s.split_entropy) < 1e-12 THEN 0.0 ELSE e.entropy - s.split_entropy END AS gain
+  FROM split s JOIN ent e ON e.attribute = s.attribute AND e.node = s.node
+), loss AS (
+  SELECT i.attribute, i.node, i.n, CAST(i.n - coalesce(min(ns.n) FILTER (WHERE ns.n > 0), 0) AS BIGINT) AS loss
+  FROM interior i JOIN tree c ON c.attribute = i.attribute AND c.parent = i.node
+  JOIN ns ON ns.attribute = c.attribute AND ns.node = c.node
+  GROUP BY i.attribute, i.node, i.n
+)"""
+
+NODE_ENTROPY = _MEASURES + "\nSELECT attribute, node, n, entropy FROM ent"
+SPLIT_ENTROPY = _MEASURES + "\nSELECT attribute, node, split_entropy FROM split"
+INFORMATION_GAIN = _MEASURES + "\nSELECT attribute, node, gain FROM gain"
+ANONYMITY_LOSS = _MEASURES + "\nSELECT attribute, node, n, loss FROM loss"
+SPECIALIZATION_SCORE = _MEASURES + """
+SELECT g.attribute, g.node, g.gain, l.loss, CASE WHEN l.loss = 0 THEN g.gain ELSE g.gain / l.loss END AS score
+FROM gain g JOIN loss l ON l.attribute = g.attribute AND l.node = g.node"""
+
+# Statements whose results hold floating-point measures.
+APPROXIMATE_QUERIES: dict[str, str] = {
+    "node_entropy": NODE_ENTROPY,
+    "split_entropy": SPLIT_ENTROPY,
+    "information_gain": INFORMATION_GAIN,
+    "anonymity_loss": ANONYMITY_LOSS,
+    "specialization_score": SPECIALIZATION_SCORE,
+}
+
 QUERIES: dict[str, str] = {
     "stream_k_monitor": STREAM_K_MONITOR,
     "stream_record_upsert": CURRENT_RECORDS,

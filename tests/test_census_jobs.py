@@ -198,3 +198,29 @@ def test_search_does_not_depend_on_partitioning(spark, small_dir):
         traces.append([(s.step, s.attribute, s.node, s.k, s.accepted) for s in space.search(20).steps])
         space.close()
     assert traces[0] == traces[1]
+
+
+MEASURE_JOBS = {
+    "node_entropy": anonymization.node_entropy,
+    "split_entropy": anonymization.split_entropy,
+    "information_gain": anonymization.information_gain,
+    "anonymity_loss": anonymization.anonymity_loss,
+    "specialization_score": anonymization.specialization_score,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql.APPROXIMATE_QUERIES))
+def test_measure_matches_statement(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    got = {tuple(r[:2]): tuple(r[2:]) for r in MEASURE_JOBS[name](spark, path).collect()}
+    ref = {tuple(r[:2]): tuple(r[2:]) for r in _duck(path).execute(reference_sql.APPROXIMATE_QUERIES[name]).fetchall()}
+    assert set(got) == set(ref)
+    for key, values in ref.items():
+        for a, b in zip(got[key], values):
+            if isinstance(b, float):
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-15), key
+                if b == 0.0:
+                    assert a == 0.0, key
+            else:
+                assert a == b, key

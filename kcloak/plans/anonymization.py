@@ -14,7 +14,7 @@ from kcloak.operators.measure import (
 )
 from kcloak.operators.recode import cut_labels, identity_labels, level_labels, recode
 from kcloak.operators.scoring import CandidateCounts
-from kcloak.operators.search import InfeasibleError, SearchSpace, Step, trace_frame
+from kcloak.operators.search import InfeasibleError, SearchSpace, trace_frame
 from kcloak.plans.census import (
     CENSUS_QIDS, RELEASE_K, SENSITIVE, census, current_census, standard_edges, with_district,
 )
@@ -273,6 +273,3 @@ def census_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_census(spark, data_dir, CENSUS_QIDS + [SENSITIVE])
     return release_census(spark, current, edges, job_folder(spark, "census_release"))
 
-
-def search_steps_frame(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
-    return trace_frame(spark, steps)

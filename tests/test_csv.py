@@ -65,3 +65,22 @@ def test_csv_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(Exception):
         write_csv(df, path)
+
+
+def test_strict_reader_fails_on_extra_field_even_when_pruned(spark):
+    from kcloak.sources.csv_io import read_csv_strict
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up files: one well-formed, one with an extra field on its second row.
+    with open(os.path.join(folder, "good.csv"), "w") as f:
+        f.write("age,sex\n39,Male\n")
+    schema = "age int, sex string"
+    assert [r["age"] for r in read_csv_strict(spark, folder, schema_of(spark, schema)).select("age").collect()] == [39]
+    with open(os.path.join(folder, "bad.csv"), "w") as f:
+        f.write("age,sex\n40,Female\n41,Male,extra\n")
+    with pytest.raises(Exception):
+        read_csv_strict(spark, folder, schema_of(spark, schema)).select("age").collect()
+
+
+def schema_of(spark, ddl):
+    return spark.createDataFrame([], ddl).schema

@@ -224,3 +224,22 @@ def test_measure_matches_statement(spark, data_root, folder, name):
                     assert a == 0.0, key
             else:
                 assert a == b, key
+
+
+def test_district_release_laws(spark, small_dir):
+    from kcloak.plans.census import with_district
+
+    out = anonymization.anonymize_with_district(spark, small_dir)
+    qids = CENSUS_QIDS + ["district"]
+    sizes = out.groupBy(*qids).agg(F.sum("row_count").alias("s"))
+    assert sizes.agg(F.min("s")).first()[0] >= 100
+    labels = SizedTable(identity_labels_for(with_district(spark, small_dir)))
+    nodes = recode(census(spark, small_dir).select(*qids, "income"), labels, qids)
+    complete_rows = nodes.dropna(subset=qids + ["income"]).count()
+    assert out.agg(F.sum("row_count")).first()[0] == complete_rows
+
+
+def identity_labels_for(edges):
+    from kcloak.operators.recode import identity_labels
+
+    return identity_labels(edges)

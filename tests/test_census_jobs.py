@@ -243,3 +243,20 @@ def identity_labels_for(edges):
     from kcloak.operators.recode import identity_labels
 
     return identity_labels(edges)
+
+
+@pytest.mark.parametrize("job", [
+    anonymization.anonymize_table, anonymization.generalize_census_to_level, anonymization.node_support,
+    audits.qid_profile, audits.census_record_upsert,
+])
+def test_plans_have_no_python_udfs(spark, small_dir, job):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, small_dir).explain(mode="formatted")
+    plan = buf.getvalue()
+    assert "Scan" in plan
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan

@@ -84,6 +84,8 @@ class CandidateCounts:
         # Per-node tables derived once and kept local; every measure reads them.
         self._support: DataFrame | None = None
         self._entropy: DataFrame | None = None
+        self._child_support: DataFrame | None = None
+        self._interior_nodes: DataFrame | None = None
 
     # ---- counts -------------------------------------------------------
     def node_class_counts(self) -> DataFrame:
@@ -106,10 +108,12 @@ class CandidateCounts:
 
     def child_support(self) -> DataFrame:
         """attribute, node, child, n = n(child) for every interior node's children."""
-        sup = self.node_support().select("attribute", F.col("node").alias("child"), "n")
-        return self._children().join(sup, ["attribute", "child"], "left").select(
-            "attribute", "node", "child", F.coalesce("n", F.lit(0)).cast("long").alias("n")
-        )
+        if self._child_support is None:
+            sup = self.node_support().select("attribute", F.col("node").alias("child"), "n")
+            self._child_support = SizedTable(self._children().join(sup, ["attribute", "child"], "left").select(
+                "attribute", "node", "child", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+            )).df
+        return self._child_support
 
     def child_class_counts(self) -> DataFrame:
         """attribute, node, child, class, n = n(child, class), zeros included for every class present."""
@@ -148,9 +152,11 @@ class CandidateCounts:
         return g.select("attribute", "node", F.col("n").cast("long").alias("n"), (ent + F.lit(0.0)).alias("entropy"))
 
     def _interior(self) -> DataFrame:
-        sup = self.node_support()
-        interior = self.tree.filter(F.col("n_children") > 0).select("attribute", "node")
-        return interior.join(sup, ["attribute", "node"]).filter(F.col("n") > 0)
+        if self._interior_nodes is None:
+            sup = self.node_support()
+            interior = self.tree.filter(F.col("n_children") > 0).select("attribute", "node")
+            self._interior_nodes = SizedTable(interior.join(sup, ["attribute", "node"]).filter(F.col("n") > 0)).df
+        return self._interior_nodes
 
     def split_entropy(self) -> DataFrame:
         """attribute, node, split_entropy = sum over non-empty children n(c)/n(v) * I(c)."""

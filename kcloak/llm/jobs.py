@@ -152,5 +152,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                 [batch.column(0), *[pa.array(c, pa.int64()) for c in (sizes, removed, runs)], pa.array(digests, pa.string())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = substrings.with_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return found.select("document.doc_id", "text", "repeats").mapInArrow(run, schema)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.with_repeats(docs).select(substrings.id_of(docs), "text", "repeats").mapInArrow(run, schema)

@@ -93,8 +93,8 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield doc, np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
 
-def _own_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors by bucket, packed; an anchor that several documents of a batch have is known to be shared."""
+def _own_anchors(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    """Anchors by slot, packed; an anchor that several documents of a batch have is known to be shared."""
     for batch in batches:
         docs, keys = [], []
         for doc, raw in _texts(batch):
@@ -108,8 +108,8 @@ def _own_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, doc = key[order], doc[order]
         first, shared = _shared(key, doc)
         # The first holder asks on behalf of all; the others need no answer.
-        yield from _packed(key[first], doc[first], (key[first] >> np.uint64(48)).astype(np.int32), False)
-        yield from _packed(key[shared], doc[shared], (doc[shared] & 0xFFFF).astype(np.int32), True)
+        yield from _packed(key[first], doc[first], (key[first] % np.uint64(slots)).astype(np.int32), False)
+        yield from _packed(key[shared], doc[shared], (doc[shared] % slots).astype(np.int32), True)
 
 
 def _shared(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +122,7 @@ def _shared(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(key: np.ndarray, doc: np.ndarray, slot: np.ndarray, known: bool) -> Iterator[pa.RecordBatch]:
-    """One row for 1,024 neighbouring slots of the hash range."""
-    slot = slot >> 10
+    """One row for each slot."""
     order = np.lexsort((doc, slot))
     key, doc, slot = key[order], doc[order], slot[order]
     first = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]]) if len(slot) else np.zeros(0, np.int64)
@@ -288,22 +287,31 @@ def _document(id_col: str) -> Column:
 
 
 def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row as a struct ``document``, with ``doc``, ``text`` and ``repeats``, the spans of bytes to remove.
+    """Every row with its ``text`` and ``repeats``, the spans of bytes to remove.
 
     A span has ``content`` (a hash of the text it belongs to), ``start`` and ``length``; spans may overlap.
+    Besides, the result has ``doc`` (the id, or a number above all ids for null) and the remaining columns of
+    ``docs``, in their order, as ``c0``, ``c1``, ..., so that no name can clash.
     """
-    texts = docs.select(_document(id_col), F.col(text_col).alias("text"))
+    rest = [docs[c].alias(f"c{n}") for n, c in enumerate(c for c in docs.columns if c not in (id_col, text_col))]
+    # With no remaining columns, both joins below read the same exchange of the texts.
+    whole = docs.select(_document(id_col), docs[text_col].alias("text"), *rest)
+    texts = whole.select("doc", "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = texts.mapInArrow(_own_anchors, "slot int, known boolean, anchors binary, docs binary") \
+    shared = texts.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
         .repartition(parts, "slot").mapInArrow(_shared_anchors, "doc long, anchors binary") \
         .groupBy("doc").agg(F.collect_list("anchors").alias("shared")).withColumnRenamed("doc", "holder")
     spans = texts.join(shared, F.col("doc") == F.col("holder")) \
         .select("doc", "text", F.xxhash64("text").alias("content"), "shared").mapInArrow(_stretches, _STRETCHES) \
         .repartition(parts, "anchor").mapInArrow(_repeats, _SPANS) \
         .groupBy("doc").agg(F.collect_list(F.struct("content", "start", "length")).alias("repeats")).withColumnRenamed("doc", "loser")
-    whole = docs.select(_document(id_col), F.col(text_col).alias("text"), F.struct("*").alias("document"))
-    return whole.join(spans, F.col("doc") == F.col("loser"), "left").select(
-        "document", "doc", "text", F.filter("repeats", lambda r: r["content"] == F.xxhash64("text")).alias("repeats"))
+    found = whole.join(spans, F.col("doc") == F.col("loser"), "left").drop("loser")
+    return found.withColumn("repeats", F.filter("repeats", lambda r: r["content"] == F.xxhash64("text")))
+
+
+def id_of(docs: DataFrame, id_col: str = "doc_id") -> Column:
+    """The id that ``doc`` stands for."""
+    return F.when(F.col("doc") != _NO_ID, F.col("doc")).cast(docs.schema[id_col].dataType).alias(id_col)
 
 
 def removed_bytes(size: int, repeats: list[dict] | None) -> np.ndarray:
@@ -327,13 +335,16 @@ def without_repeats(text: str | None, repeats: list[dict] | None) -> str | None:
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of the text column; all rows and columns stay."""
+    found = with_repeats(docs, id_col, text_col)
+    rest = [c for c in found.columns if c not in ("text", "repeats")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [without_repeats(t, r) for t, r in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string())], names=["document", "kept"])
-
-    found = with_repeats(docs, id_col, text_col)
-    rows = found.select("document", "text", "repeats")
-    document = rows.schema["document"].dataType.simpleString()
-    cut = rows.mapInArrow(run, f"document {document}, kept string")
-    return cut.select([F.col("kept").alias(c) if c == text_col else F.col("document")[c].alias(c) for c in docs.columns])
+            kept = [without_repeats(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], pa.array(kept, pa.string())], names=[*rest, "kept"])
+
+    schema = ", ".join(f"{c} {found.schema[c].dataType.simpleString()}" for c in rest)
+    cut = found.mapInArrow(run, f"{schema}, kept string")
+    others = iter(F.col(c) for c in rest if c != "doc")
+    return cut.select([F.col("kept").alias(c) if c == text_col else id_of(docs, id_col) if c == id_col else next(others).alias(c)
+                       for c in docs.columns])

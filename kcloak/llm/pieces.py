@@ -15,7 +15,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-LIMIT = 700_000
+LIMIT = 1_200_000
 
 # Where a single space precedes a non-space, every word-level rule starts a new word.
 _WORD_START = re.compile(r" (?=\S)")
@@ -78,7 +78,9 @@ class TextEncoder:
             space, letters, marks = m.groups()
             if marks:
                 return self.remembered[space + letters] + self._of_words([marks])
-            letters = self.fold(letters).encode().decode("latin-1").translate(self.characters)
+            letters = self.fold(letters)
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.characters)
             return self._of_words([self.lead + letters if space else letters])
         return self._of_words(self._words(piece))
 

@@ -8,12 +8,13 @@ Texts are compared by suffix arrays, but only where that can matter.  Of the
 24-byte strings inside any 50 bytes, the one with the smallest hash is the same
 in every copy of those 50 bytes.  These anchors come first:
 
-1.  Each document lists its anchors; those that no other document has are done
+1.  Whole texts that a smaller id has are done with.
+2.  Each document lists its anchors; those that no other document has are done
     with, which is nearly all of an ordinary text.
-2.  Around each remaining anchor, the document hands over the bytes of all its
+3.  Around each remaining anchor, the document hands over the bytes of all its
     50-byte strings that have this anchor.  Equal stretches are one, with the
     smallest id that holds them; every other holder loses the whole stretch.
-3.  Different stretches around the same anchor are sorted into one suffix
+4.  Different stretches around the same anchor are sorted into one suffix
     array (the anchor counts as a single symbol there).  Equal strings of 50
     bytes are neighbours in it, and all but those of the smallest id go.
 
@@ -175,10 +176,16 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes around each shared anchor; copies of a stretch within a batch are settled here, without bytes."""
     for batch in batches:
         rows, seen = [], {}
-        content, shared = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+        content, shared, copied = (batch.column(c).to_pylist() for c in (2, 3, 4))
         texts = list(_texts(batch))
         for n in sorted(range(len(texts)), key=lambda n: texts[n][0]):
             doc, raw = texts[n]
+            if content[n] in copied[n]:
+                if len(raw) >= LENGTH:
+                    rows.append((doc, doc, content[n], 0, len(raw), None, 0))
+                continue
+            if not shared[n]:
+                continue
             every, key, first, last = anchors(raw)
             mine = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in shared[n]]))
             picked = np.isin(key, mine, kind="sort")
@@ -186,13 +193,19 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(key):
                 continue
             place = last - first + np.lib.stride_tricks.sliding_window_view(every, _SPAN)[last].argmin(axis=1)
-            whole = raw.tobytes()
+            whole, begin, end = raw.tobytes(), 0, 0
             for k, a, b, at in zip(key.tolist(), first.tolist(), (last + LENGTH).tolist(), place.tolist()):
                 piece = whole[a:b]
-                if seen.setdefault(piece, doc) < doc:
-                    rows.append((doc, doc, content[n], a, b - a, None, 0))
-                else:
+                if seen.setdefault(piece, doc) == doc:
                     rows.append((k, doc, content[n], a, b - a, piece, at))
+                elif a <= end:
+                    end = b
+                else:
+                    if end:
+                        rows.append((doc, doc, content[n], begin, end - begin, None, 0))
+                    begin, end = a, b
+            if end:
+                rows.append((doc, doc, content[n], begin, end - begin, None, 0))
         yield _batch(rows, _STRETCHES)
 
 
@@ -286,6 +299,13 @@ def _document(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc")
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """``doc`` and ``copied``, a hash of its text, for texts that a document with a smaller id has as a whole."""
+    known = texts.select("doc", F.xxhash64("text").alias("copied"), F.crc32(F.col("text").cast("binary")).alias("check"))
+    first = known.groupBy("copied", "check").agg(F.min("doc").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return known.join(first, ["copied", "check"]).filter("doc > first").select("doc", "copied")
+
+
 def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row with its ``text`` and ``repeats``, the spans of bytes to remove.
 
@@ -300,9 +320,11 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = texts.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
         .repartition(parts, "slot").mapInArrow(_shared_anchors, "doc long, anchors binary") \
-        .groupBy("doc").agg(F.collect_list("anchors").alias("shared")).withColumnRenamed("doc", "holder")
+        .withColumn("copied", F.lit(None).cast("long")).unionByName(_copies(texts), allowMissingColumns=True) \
+        .groupBy("doc").agg(F.collect_list("anchors").alias("shared"), F.collect_set("copied").alias("copied")) \
+        .withColumnRenamed("doc", "holder")
     spans = texts.join(shared, F.col("doc") == F.col("holder")) \
-        .select("doc", "text", F.xxhash64("text").alias("content"), "shared").mapInArrow(_stretches, _STRETCHES) \
+        .select("doc", "text", F.xxhash64("text").alias("content"), "shared", "copied").mapInArrow(_stretches, _STRETCHES) \
         .repartition(parts, "anchor").mapInArrow(_repeats, _SPANS) \
         .groupBy("doc").agg(F.collect_list(F.struct("content", "start", "length")).alias("repeats")).withColumnRenamed("doc", "loser")
     found = whole.join(spans, F.col("doc") == F.col("loser"), "left").drop("loser")

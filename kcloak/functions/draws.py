@@ -24,12 +24,6 @@ def uniform_int(seed: int, stream: str, row_id: Column, lo: int, hi: int) -> Col
     return (F.lit(int(lo)) + F.pmod(_hash(seed, stream, row_id), F.lit(span))).cast("int")
 
 
-def uniform_int_col(seed: int, stream: str, row_id: Column, lo: int, hi: Column) -> Column:
-    """Uniform integer in [lo, hi] where the upper bound is itself a column."""
-    span = hi - F.lit(int(lo)) + F.lit(1)
-    return (F.lit(int(lo)) + F.pmod(_hash(seed, stream, row_id), span.cast("long"))).cast("int")
-
-
 def uniform_choice(seed: int, stream: str, row_id: Column, values: Sequence[str] | Column) -> Column:
     """Uniform pick from a list of strings or from an array column."""
     arr = values if isinstance(values, Column) else F.array(*[F.lit(v) for v in values])

@@ -1,48 +1,19 @@
-"""Small lookup tables, kept local and broadcast only behind a size check.
+"""Lookup tables that many later plans join.
 
-Hierarchy-derived tables (edges, label maps, per-node counts and scores) have
-one row per hierarchy node, or per node and sensitive class: a few thousand
-rows, independent of the data volume.  :class:`SizedTable` reads such a table
-once with a row limit.  Within the limit it keeps the rows as a local relation
-(what a broadcast would ship anyway): later plans stay flat, need no scan
-job, and joins against it broadcast.  Beyond the limit it writes the table to
-the checkpoint folder and joins against it with a shuffle, leaving the
-strategy to adaptive execution.
+Tables made from hierarchies (edges, label maps, counts per node) are needed
+again and again.  :class:`StoredTable` works such a table out once and writes
+it to the checkpoint folder.  Later plans scan the files, whose size Spark
+knows, so it broadcasts the table or shuffles both sides as that size demands,
+and a lost executor never brings the original work back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kcloak.functions.lineage import materialize
 
-# Largest table kept local and broadcast.  Value hierarchies have hundreds to
-# thousands of nodes, so this bound is only reached by misuse.
-BROADCAST_ROW_LIMIT = 200_000
 
-
-class SizedTable:
-    """A small table with a known row count (at most ``limit`` when local)."""
-
-    def __init__(self, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
-        self.limit = limit
-        rows = df.limit(limit + 1).collect()
-        if len(rows) <= limit:
-            self.rows = len(rows)
-            self.df = df.sparkSession.createDataFrame(rows, df.schema)
-        else:
-            self.rows = None
-            self.df = materialize(df)
-
-    @property
-    def broadcastable(self) -> bool:
-        return self.rows is not None
-
-    def side(self, df: DataFrame | None = None) -> DataFrame:
-        """Return ``df`` (a projection of this table) hinted for broadcast when small."""
-        d = self.df if df is None else df
-        return F.broadcast(d) if self.broadcastable else d
-
-    def unpersist(self) -> None:
-        """Local tables hold nothing on the cluster; kept for symmetry with persisted inputs."""
+class StoredTable:
+    def __init__(self, df: DataFrame):
+        self.df = materialize(df)

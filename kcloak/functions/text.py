@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Leading and trailing characters with code 0 to 32 (controls and space).
 # Spark's own trim() removes spaces only, so a tab would survive it.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"\A[\x00-\x20]++|[\x00-\x20]++\z"
 
 
 def trim_controls(col: Column | str) -> Column:
@@ -15,8 +15,3 @@ def trim_controls(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, _EDGE_CONTROLS, "")
 
-
-def is_padded(col: Column | str) -> Column:
-    """True where a non-null value differs from its control-trimmed form."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c != trim_controls(c)

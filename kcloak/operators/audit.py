@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.functions.text import trim_controls
 
 
@@ -28,9 +28,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _matched(counts: DataFrame, edges: DataFrame) -> DataFrame:
     """Adds ``node``: the non-top node the trimmed value names exactly, else null."""
-    nodes = SizedTable(edges.filter(F.col("depth") > 0).select(F.col("attribute").alias("__a"), F.col("node")))
+    nodes = StoredTable(edges.filter(F.col("depth") > 0).select(F.col("attribute").alias("__a"), F.col("node")))
     c = counts.withColumn("trimmed", trim_controls("value"))
-    j = c.join(nodes.side(), (F.col("attribute") == F.col("__a")) & (F.col("trimmed") == F.col("node")), "left")
+    j = c.join(nodes.df, (F.col("attribute") == F.col("__a")) & (F.col("trimmed") == F.col("node")), "left")
     return j.drop("__a")
 
 
@@ -50,17 +50,17 @@ def qid_profile(df: DataFrame, edges: DataFrame, columns: Sequence[str]) -> Data
 def coverage_gaps(df: DataFrame, edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """attribute, value, rows, case_match for non-null values that match no node (or the top node)."""
     m = _matched(value_counts(df, columns), edges).filter(F.col("value").isNotNull() & F.col("node").isNull())
-    lower = SizedTable(edges.select(F.col("attribute").alias("__a"), F.lower("node").alias("__l")).distinct())
-    j = m.join(lower.side(), (F.col("attribute") == F.col("__a")) & (F.lower("trimmed") == F.col("__l")), "left")
+    lower = StoredTable(edges.select(F.col("attribute").alias("__a"), F.lower("node").alias("__l")).distinct())
+    j = m.join(lower.df, (F.col("attribute") == F.col("__a")) & (F.lower("trimmed") == F.col("__l")), "left")
     return j.select("attribute", "value", "rows", F.col("__l").isNotNull().alias("case_match"))
 
 
 def padded_matches(df: DataFrame, edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """attribute, value, label, rows for padded values whose trimmed form is a node label."""
-    labels = SizedTable(edges.select(F.col("attribute").alias("__a"), F.col("node").alias("label")))
+    labels = StoredTable(edges.select(F.col("attribute").alias("__a"), F.col("node").alias("label")))
     c = value_counts(df, columns).filter(F.col("value").isNotNull()).withColumn("trimmed", trim_controls("value"))
     c = c.filter(F.col("value") != F.col("trimmed"))
-    j = c.join(labels.side(), (F.col("attribute") == F.col("__a")) & (F.col("trimmed") == F.col("label")))
+    j = c.join(labels.df, (F.col("attribute") == F.col("__a")) & (F.col("trimmed") == F.col("label")))
     return j.select("attribute", "value", "label", "rows")
 
 

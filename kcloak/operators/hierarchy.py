@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 
 
 NODE_JSON_SCHEMA = "struct<parent:string,leaves:array<string>>"
@@ -161,14 +161,14 @@ def document_hierarchy(docs: DataFrame) -> DataFrame:
     Raises :class:`HierarchyError` when no document is given, a body does not
     parse, or a label repeats within one tree.  The documents and the
     flattened nodes are small and kept local (see
-    :class:`kcloak.functions.joins.SizedTable`), so parsing runs as a couple
+    :class:`kcloak.functions.joins.StoredTable`), so parsing runs as a couple
     of single-stage jobs and every later step plans against a flat relation.
     """
-    local_docs = SizedTable(docs.select("doc_id", "body")).df
+    local_docs = StoredTable(docs.select("doc_id", "body")).df
     bad_body = local_docs.filter(F.from_json("body", TREES_JSON_SCHEMA).isNull()).select("doc_id").collect()
     if bad_body:
         raise HierarchyError(f"hierarchy document {bad_body[0]['doc_id']} is unparseable")
-    flat = SizedTable(flatten_documents(local_docs))
+    flat = StoredTable(flatten_documents(local_docs))
     check_tree_rows(flat.df.collect())
     return flat.df.select(*EDGE_COLUMNS)
 
@@ -192,7 +192,7 @@ def edge_list_hierarchy(edges: DataFrame, attribute: str | None = None) -> DataF
     e = edges.select(
         attr.alias("attribute"), "node", "parent", F.col("ordinal").cast("int").alias("ordinal")
     )
-    e = SizedTable(e).df
+    e = StoredTable(e).df
     counts = e.agg(
         F.count(F.lit(1)).alias("n"),
         F.countDistinct("attribute", "node").alias("distinct_nodes"),
@@ -227,7 +227,7 @@ def edge_list_hierarchy(edges: DataFrame, attribute: str | None = None) -> DataF
             "attribute", "node", "parent", "ordinal", (F.col("pdepth") + 1).alias("depth"),
             F.concat("ppath", F.array("node")).alias("path"),
         )
-        level = SizedTable(level).df
+        level = StoredTable(level).df
         n = level.count()
         if n == 0:
             break
@@ -237,7 +237,7 @@ def edge_list_hierarchy(edges: DataFrame, attribute: str | None = None) -> DataF
         raise HierarchyError("edge list has a cycle: some nodes are not reachable from the root")
     out = reduce(DataFrame.unionByName, levels)
     out = out.join(child_counts.withColumnRenamed("parent", "node"), ["attribute", "node"], "left")
-    return SizedTable(out.select(
+    return StoredTable(out.select(
         "attribute", "node", "parent", "ordinal", "depth", "path",
         F.coalesce("n_children", F.lit(0)).cast("int").alias("n_children"),
     )).df
@@ -264,17 +264,11 @@ def leaf_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def leaf_labels(edges: DataFrame, attribute: str):
-    """Column holding the array of an attribute's leaf labels in tree order.
-
-    Built as a scalar subquery over the edge table, so it is evaluated once
-    and no list passes through Python.
-    """
-    leaves = edges.filter((F.col("attribute") == attribute) & (F.col("n_children") == 0))
-    ordered = leaves.agg(F.array_sort(F.collect_list(F.struct(F.col("path").alias("p"), F.col("node").alias("n")))).alias("a"))
-    return ordered.select(F.transform("a", lambda s: s["n"]).alias("labels")).scalar()
-
-
-def attributes_of(edges: DataFrame) -> DataFrame:
-    """Distinct attribute names with a tree."""
-    return edges.filter(F.col("depth") == 0).select("attribute", F.col("node").alias("root"))
+def subtree_path_table(edges: DataFrame) -> DataFrame:
+    """attribute, start, node, path, depth: the path from every interior node to each node below it."""
+    steps = edges.select("attribute", "node", "path", F.explode(F.sequence(F.lit(1), F.col("depth") + 1)).alias("at"))
+    below = steps.filter(F.col("at") <= F.size("path") - 1)
+    return below.select(
+        "attribute", F.element_at("path", F.col("at")).alias("start"), "node",
+        F.slice("path", F.col("at"), F.size("path")).alias("path"), (F.size("path") - F.col("at")).cast("int").alias("depth"),
+    )

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.functions.text import trim_controls
 
 
@@ -42,6 +42,19 @@ def level_labels(edges: DataFrame, level: int) -> DataFrame:
     )
 
 
+def subtree_labels(edges: DataFrame, starts: Mapping[str, str], level: int) -> DataFrame:
+    """attribute, node, label for nodes strictly below their attribute's start node.
+
+    ``starts`` maps attributes to start nodes.  The label is the node ``level`` steps below the start node on
+    the way to the value's node, or the value's node itself when that is nearer.
+    """
+    if level < 0:
+        raise ValueError("level must be >= 0")
+    at = F.coalesce(*[F.when(F.col("attribute") == a, F.array_position("path", s)) for a, s in starts.items()]).cast("int")
+    below = lookup_table(edges).withColumn("at", at).filter((F.col("at") > 0) & (F.col("at") < F.size("path")))
+    return below.select("attribute", "node", F.element_at("path", F.least(F.col("at") + level, F.size("path"))).alias("label"))
+
+
 def identity_labels(edges: DataFrame) -> DataFrame:
     """attribute, node, label = node: maps a raw value to the node it names."""
     return lookup_table(edges).select("attribute", "node", F.col("node").alias("label"))
@@ -56,7 +69,7 @@ def cut_labels(edges: DataFrame, cut: DataFrame) -> DataFrame:
     """
     c = cut.select("attribute", F.col("node").alias("cut_node"), F.lit(True).alias("in_cut"))
     exploded = lookup_table(edges).select("attribute", "node", F.posexplode("path").alias("pos", "cut_node"))
-    hits = exploded.join(F.broadcast(c), ["attribute", "cut_node"]).groupBy("attribute", "node").agg(
+    hits = exploded.join(c, ["attribute", "cut_node"]).groupBy("attribute", "node").agg(
         F.min_by("cut_node", "pos").alias("label")
     )
     return lookup_table(edges).join(hits, ["attribute", "node"], "left").select(
@@ -73,7 +86,7 @@ def step_arrays(edges: DataFrame, order: DataFrame) -> DataFrame:
     the number of path nodes specialized by step i, capped at the node itself
     (see :func:`label_at_step`).
     """
-    o = F.broadcast(order.select("attribute", F.col("node").alias("pnode"), F.col("step").cast("int").alias("step")))
+    o = order.select("attribute", F.col("node").alias("pnode"), F.col("step").cast("int").alias("step"))
     exploded = lookup_table(edges).select("attribute", "node", "path", F.posexplode("path").alias("pos", "pnode"))
     joined = exploded.join(o, ["attribute", "pnode"], "left")
     return joined.groupBy("attribute", "node", "path").agg(
@@ -89,7 +102,7 @@ def label_at_step(path, spec, step):
 
 def recode(
     df: DataFrame,
-    labels: SizedTable,
+    labels: StoredTable,
     columns: Sequence[str],
     attribute_of: Mapping[str, str] | None = None,
     trim: bool = True,
@@ -111,7 +124,7 @@ def recode(
     out = df
     for i, c in enumerate(columns):
         attr = attribute_of.get(c, c)
-        side = labels.side(table.alias(f"__t{i}"))
+        side = table.alias(f"__t{i}")
         probe = trim_controls(F.col(c)) if trim else F.col(c)
         tmp = f"__lv{i}"
         out = out.withColumn(tmp, F.concat(F.lit(attr + _SEP), probe)).join(

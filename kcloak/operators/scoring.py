@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 
 # Gains closer to zero than this are rounding noise from subtracting two
 # entropies of the same distribution and are set to exactly 0.
@@ -70,14 +70,14 @@ class CandidateCounts:
         attribute_of = dict(attribute_of or {})
         self.attributes = [attribute_of.get(q, q) for q in qids]
         self.tree = edges.filter(F.col("attribute").isin(self.attributes))
-        paths = SizedTable(self.tree.filter(F.col("depth") > 0).select("attribute", "node", "path"))
+        paths = StoredTable(self.tree.filter(F.col("depth") > 0).select("attribute", "node", "path"))
         per_value = unpivot_nodes(nodes, qids, sensitive, weight, attribute_of).groupBy(
             "attribute", "node", "class"
         ).agg(F.sum("w").alias("n"))
-        rolled = per_value.join(paths.side(), ["attribute", "node"]).select(
+        rolled = per_value.join(paths.df, ["attribute", "node"]).select(
             "attribute", F.explode("path").alias("node"), "class", "n"
         )
-        self._node_class = SizedTable(rolled.groupBy("attribute", "node", "class").agg(
+        self._node_class = StoredTable(rolled.groupBy("attribute", "node", "class").agg(
             F.sum("n").cast("long").alias("n")
         )).df
         self._classes = self._node_class.select("class").distinct()
@@ -96,7 +96,7 @@ class CandidateCounts:
         """attribute, node, n for every node of the trees (0 when none)."""
         if self._support is None:
             sums = self._node_class.groupBy("attribute", "node").agg(F.sum("n").alias("n"))
-            self._support = SizedTable(self.tree.select("attribute", "node").join(sums, ["attribute", "node"], "left").select(
+            self._support = StoredTable(self.tree.select("attribute", "node").join(sums, ["attribute", "node"], "left").select(
                 "attribute", "node", F.coalesce("n", F.lit(0)).cast("long").alias("n")
             )).df
         return self._support
@@ -110,7 +110,7 @@ class CandidateCounts:
         """attribute, node, child, n = n(child) for every interior node's children."""
         if self._child_support is None:
             sup = self.node_support().select("attribute", F.col("node").alias("child"), "n")
-            self._child_support = SizedTable(self._children().join(sup, ["attribute", "child"], "left").select(
+            self._child_support = StoredTable(self._children().join(sup, ["attribute", "child"], "left").select(
                 "attribute", "node", "child", F.coalesce("n", F.lit(0)).cast("long").alias("n")
             )).df
         return self._child_support
@@ -138,7 +138,7 @@ class CandidateCounts:
     def node_entropy(self) -> DataFrame:
         """attribute, node, n, entropy = -sum p log2 p over the node's classes; nodes with n > 0."""
         if self._entropy is None:
-            self._entropy = SizedTable(self._node_entropy()).df
+            self._entropy = StoredTable(self._node_entropy()).df
         return self._entropy
 
     def _node_entropy(self) -> DataFrame:
@@ -155,7 +155,7 @@ class CandidateCounts:
         if self._interior_nodes is None:
             sup = self.node_support()
             interior = self.tree.filter(F.col("n_children") > 0).select("attribute", "node")
-            self._interior_nodes = SizedTable(interior.join(sup, ["attribute", "node"]).filter(F.col("n") > 0)).df
+            self._interior_nodes = StoredTable(interior.join(sup, ["attribute", "node"]).filter(F.col("n") > 0)).df
         return self._interior_nodes
 
     def split_entropy(self) -> DataFrame:
@@ -201,6 +201,3 @@ class CandidateCounts:
         j = self.information_gain().join(self.anonymity_loss().drop("n"), ["attribute", "node"])
         score = F.when(F.col("loss") == 0, F.col("gain")).otherwise(F.col("gain") / F.col("loss"))
         return j.select("attribute", "node", "gain", "loss", score.cast("double").alias("score"))
-
-    def unpersist(self) -> None:
-        self._node_class.unpersist()

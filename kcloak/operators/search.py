@@ -35,7 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators.measure import complete, compress
 from kcloak.operators.recode import identity_labels, label_at_step, recode, step_arrays
 from kcloak.operators.scoring import CandidateCounts
@@ -140,13 +140,16 @@ class SearchSpace:
         self.spark: SparkSession = df.sparkSession
         self.qids = list(qids)
         self.sensitive = sensitive
+        # A sensitive column that is also a quasi-identifier is carried, and released, under a name of its own.
+        self.sensitive_name = f"sensitive_{sensitive}" if sensitive in self.qids else sensitive
         self.attribute_of = {q: (attribute_of or {}).get(q, q) for q in self.qids}
         self.attributes = [self.attribute_of[q] for q in self.qids]
         self.edges = edges.filter(F.col("attribute").isin(self.attributes))
-        labels = SizedTable(identity_labels(self.edges))
+        labels = StoredTable(identity_labels(self.edges))
         # Collapse identical raw rows first (one hash aggregate with a map-side
         # phase), so trimming and lookups run once per distinct raw tuple.
-        cols = self.qids + [sensitive] + ([weight] if weight else [])
+        cols = [*self.qids, F.col(sensitive).alias(self.sensitive_name), *([weight] if weight else [])]
+        sensitive = self.sensitive_name
         raw = compress(df.select(*cols), self.qids + [sensitive], weight=weight, out="w")
         nodes = recode(raw, labels, self.qids, self.attribute_of)
         self.compressed = compress(nodes, self.qids + [sensitive], weight="w", out="w").persist(StorageLevel.MEMORY_AND_DISK)
@@ -158,7 +161,7 @@ class SearchSpace:
         self.total_rows = int(tot["rows"])
         self.complete_rows = int(tot["complete"])
         self._order: list[Step] | None = None
-        self._arrays: SizedTable | None = None
+        self._arrays: StoredTable | None = None
         self._k: dict[int, int] = {}
 
     # ---- plan --------------------------------------------------------
@@ -179,36 +182,49 @@ class SearchSpace:
         rows = [(s.step, s.attribute, s.node, float(s.score)) for s in self.order()]
         return self.spark.createDataFrame(rows, "step int, attribute string, node string, score double")
 
-    def _step_arrays(self) -> SizedTable:
+    def _step_arrays(self) -> StoredTable:
         if self._arrays is None:
-            self._arrays = SizedTable(step_arrays(self.edges, self.order_frame()))
+            self._arrays = StoredTable(step_arrays(self.edges, self.order_frame()))
         return self._arrays
 
-    def _labelled(self, base: DataFrame, step_col) -> DataFrame:
-        """Join each quasi-identifier's path/spec arrays and compute its label at ``step_col``."""
+    def _relabelled(self, base: DataFrame, label) -> DataFrame:
+        """``base`` with each quasi-identifier's node replaced by ``label(path, spec)`` of that node.
+
+        The label is worked out once per node in the small table, never per row.  Top nodes are not in that
+        table; they get null.
+        """
         arr = self._step_arrays()
         out = base
         for i, q in enumerate(self.qids):
-            side = arr.side(arr.df.filter(F.col("attribute") == F.lit(self.attribute_of[q])).select(
-                F.col("node").alias(f"__n{i}"), F.col("path").alias(f"__p{i}"), F.col("spec").alias(f"__s{i}")
-            ))
+            side = arr.df.filter(F.col("attribute") == F.lit(self.attribute_of[q])).select(
+                F.col("node").alias(f"__n{i}"), label(F.col("path"), F.col("spec")).alias(f"__l{i}"))
             out = out.join(side, F.col(q) == F.col(f"__n{i}"), "left")
-        labels = [label_at_step(F.col(f"__p{i}"), F.col(f"__s{i}"), step_col).alias(q) for i, q in enumerate(self.qids)]
-        return out.select(step_col.alias("__step") if step_col is not None else F.lit(0).alias("__step"), *labels, self.sensitive, "w")
+        return out
+
+    def _at_step(self, step: int, *keep: str) -> DataFrame:
+        """Complete tuples with their labels under the cut after ``step``, the ``keep`` columns and the weight."""
+        base = self.compressed.filter(complete(self.qids + [self.sensitive_name]))
+        out = self._relabelled(base, lambda path, spec: label_at_step(path, spec, F.lit(int(step))))
+        return out.select(*[F.col(f"__l{i}").alias(q) for i, q in enumerate(self.qids)], *keep, "w")
 
     # ---- k probes ----------------------------------------------------
     def k_at_steps(self, steps: Sequence[int]) -> dict[int, int | None]:
-        """k under the cut after each given step (0 = all top nodes), in one job."""
+        """k under the cut after each given step (0 = all top nodes), in one job.
+
+        Every cut refines the ones before it.  The tuples are therefore recoded and collapsed once, to the last
+        of these cuts, and only the classes found there are carried back to the earlier ones.
+        """
         want = sorted({int(s) for s in steps} - set(self._k))
         if want:
-            base = self.compressed.filter(complete(self.qids + [self.sensitive])).select(
-                F.explode(F.array(*[F.lit(s) for s in want])).alias("__at"), *self.qids, self.sensitive, "w"
-            )
-            lab = self._labelled(base, F.col("__at"))
-            sizes = lab.groupBy("__step", *self.qids).agg(F.sum("w").alias("size"))
-            got = {r["__step"]: r["k"] for r in sizes.groupBy("__step").agg(F.min("size").alias("k")).collect()}
-            for s in want:
-                self._k[s] = int(got[s]) if got.get(s) is not None else None
+            classes = compress(self._at_step(want[-1]), self.qids, weight="w", out="w")
+            back = self._relabelled(classes, lambda path, spec: F.array(*[label_at_step(path, spec, F.lit(s)) for s in want]))
+            # A class labelled with a top node has that label under every earlier cut too.
+            at = back.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(want) - 1))).alias("__at")).select(
+                "__at", *[F.coalesce(F.get(f"__l{i}", F.col("__at")), F.col(q)).alias(q) for i, q in enumerate(self.qids)], "w")
+            sizes = at.groupBy("__at", *self.qids).agg(F.sum("w").alias("size"))
+            got = {r["__at"]: r["k"] for r in sizes.groupBy("__at").agg(F.min("size").alias("k")).collect()}
+            for n, s in enumerate(want):
+                self._k[s] = int(got[n]) if got.get(n) is not None else None
         return {int(s): self._k[int(s)] for s in steps}
 
     def k_at(self, step: int) -> int | None:
@@ -254,22 +270,33 @@ class SearchSpace:
     # ---- outputs -----------------------------------------------------
     def release(self, step: int) -> DataFrame:
         """Weighted release under the cut after ``step``: labels, sensitive value, row_count."""
-        base = self.compressed.filter(complete(self.qids + [self.sensitive]))
-        lab = self._labelled(base, F.lit(int(step)))
-        return lab.groupBy(*self.qids, self.sensitive).agg(F.sum("w").cast("long").alias("row_count"))
+        found = self._at_step(step, self.sensitive_name)
+        return compress(found, self.qids + [self.sensitive_name], weight="w")
+
+    def levels_lost(self, step: int) -> DataFrame:
+        """attribute, published_rows, levels_lost, avg_levels_lost: how far labels lie above the rows' own nodes."""
+        def lost(path, spec):
+            return F.size(path) - F.array_position(path, label_at_step(path, spec, F.lit(int(step))))
+
+        base = self._relabelled(self.compressed.filter(complete(self.qids + [self.sensitive_name])), lost)
+        sums = base.agg(F.sum("w").alias("rows"), *[F.sum(F.col(f"__l{i}") * F.col("w")).alias(f"__s{i}") for i in range(len(self.qids))])
+        each = F.inline(F.array(*[F.struct(F.lit(q).alias("attribute"), F.coalesce("rows", F.lit(0)).alias("published_rows"),
+                                           F.coalesce(f"__s{i}", F.lit(0)).cast("long").alias("levels_lost")) for i, q in enumerate(self.qids)]))
+        return sums.select(each).withColumn("avg_levels_lost", F.try_divide("levels_lost", "published_rows"))
 
-    def cut_label_table(self, step: int) -> SizedTable:
+    def cut_label_table(self, step: int) -> StoredTable:
         """attribute, node, label under the cut after ``step`` (for row-level recoding)."""
         arr = self._step_arrays()
-        return SizedTable(arr.df.select(
+        return StoredTable(arr.df.select(
             "attribute", "node", label_at_step(F.col("path"), F.col("spec"), F.lit(int(step))).alias("label")
         ))
 
     def release_rows(self, df: DataFrame, step: int, keep: Sequence[str]) -> DataFrame:
         """Row-level release: ``keep`` columns, labels and the sensitive value; suppressed rows dropped."""
         labels = self.cut_label_table(step)
-        rec = recode(df.select(*keep, *[q for q in self.qids if q not in keep], self.sensitive), labels, self.qids, self.attribute_of)
-        return rec.filter(complete(self.qids + [self.sensitive])).select(*keep, *self.qids, self.sensitive)
+        rows = df.select(*keep, *[q for q in self.qids if q not in keep], F.col(self.sensitive).alias(self.sensitive_name))
+        rec = recode(rows, labels, self.qids, self.attribute_of)
+        return rec.filter(complete(self.qids + [self.sensitive_name])).select(*keep, *self.qids, self.sensitive_name)
 
     def report(self, outcome: SearchOutcome, release: DataFrame) -> DataFrame:
         """One-row run summary, measured again on the release."""
@@ -289,10 +316,7 @@ class SearchSpace:
         )
 
     def close(self) -> None:
-        self.counts.unpersist()
         self.compressed.unpersist()
-        if self._arrays is not None:
-            self._arrays.unpersist()
 
 
 def trace_frame(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.functions.text import trim_controls
 from kcloak.operators.measure import (
     class_size_histogram, complete, compress, equivalence_classes, k_summary, with_row_ids,
@@ -19,7 +20,7 @@ from kcloak.plans.census import (
     CENSUS_QIDS, RELEASE_K, SENSITIVE, census, current_census, standard_edges, with_district,
 )
 from kcloak.plans.hierarchies import EXAMPLE_SPECIALIZATIONS, cut_frame, specialize_sequence
-from kcloak.plans.workspace import job_folder
+from kcloak.plans.workspace import input_key, job_folder
 
 GENERALIZATION_LEVEL = 1
 ROW_KEYS = ["record_id", "received_at"]
@@ -34,19 +35,19 @@ def project_quasi_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_ancestors(spark: SparkSession, data_dir: str, level: int = GENERALIZATION_LEVEL) -> DataFrame:
     """record_id, received_at, attribute, value, label: every QID cell with its ancestor at ``level``."""
-    labels = SizedTable(level_labels(standard_edges(spark, data_dir), level))
+    labels = StoredTable(level_labels(standard_edges(spark, data_dir), level))
     cells = census(spark, data_dir).select(
         *ROW_KEYS,
         F.explode(F.array(*[F.struct(F.lit(q).alias("attribute"), F.col(q).alias("value")) for q in CENSUS_QIDS])).alias("c"),
     ).select(*ROW_KEYS, "c.attribute", "c.value")
-    side = labels.side(labels.df.select(F.col("attribute").alias("__a"), F.col("node").alias("__n"), "label"))
+    side = labels.df.select(F.col("attribute").alias("__a"), F.col("node").alias("__n"), "label")
     j = cells.join(side, (F.col("attribute") == F.col("__a")) & (trim_controls("value") == F.col("__n")), "left")
     return j.select(*ROW_KEYS, "attribute", "value", "label")
 
 
 def generalize_census_to_level(spark: SparkSession, data_dir: str, level: int = GENERALIZATION_LEVEL) -> DataFrame:
     """record_id, received_at, the eight QIDs at hierarchy ``level``, income as delivered."""
-    labels = SizedTable(level_labels(standard_edges(spark, data_dir), level))
+    labels = StoredTable(level_labels(standard_edges(spark, data_dir), level))
     rows = census(spark, data_dir).select(*ROW_KEYS, *CENSUS_QIDS, SENSITIVE)
     return recode(rows, labels, CENSUS_QIDS).select(*ROW_KEYS, *CENSUS_QIDS, SENSITIVE)
 
@@ -69,7 +70,7 @@ def rebalanced_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_cut_labels(spark: SparkSession, data_dir: str):
     edges = standard_edges(spark, data_dir)
     cut = specialize_sequence(edges, CENSUS_QIDS, EXAMPLE_SPECIALIZATIONS)
-    return SizedTable(cut_labels(edges, cut_frame(spark, cut)))
+    return StoredTable(cut_labels(edges, cut_frame(spark, cut)))
 
 
 def generalize_census_to_cut(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def census_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """requested_k, initial_k, status for targets 1, 100, initial_k and initial_k + 1."""
-    labels = SizedTable(identity_labels(standard_edges(spark, data_dir)))
+    labels = StoredTable(identity_labels(standard_edges(spark, data_dir)))
     nodes = recode(census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE), labels, CENSUS_QIDS)
     # Under the all-top-nodes cut every complete row is in one class.
     k0 = nodes.filter(complete(CENSUS_QIDS + [SENSITIVE])).agg(F.count(F.lit(1)).alias("n")).select(
@@ -110,7 +111,7 @@ def feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- candidate statistics and scores ------------------------------------
 def census_counts(spark: SparkSession, data_dir: str) -> CandidateCounts:
     edges = standard_edges(spark, data_dir)
-    labels = SizedTable(identity_labels(edges))
+    labels = StoredTable(identity_labels(edges))
     nodes = recode(census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE), labels, CENSUS_QIDS)
     return CandidateCounts(nodes, edges, CENSUS_QIDS, SENSITIVE)
 
@@ -173,45 +174,45 @@ def census_space(spark: SparkSession, data_dir: str, df: DataFrame | None = None
 
 def best_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """attribute, node, score of the best candidate at the all-top-nodes cut (no row if none)."""
-    space = census_space(spark, data_dir)
-    first = space.order()[:1]
-    return spark.createDataFrame([(s.attribute, s.node, float(s.score)) for s in first],
-                                 "attribute string, node string, score double")
+    with closing(census_space(spark, data_dir)) as space:
+        first = space.order()[:1]
+        return spark.createDataFrame([(s.attribute, s.node, float(s.score)) for s in first],
+                                     "attribute string, node string, score double")
 
 
 def specialization_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """attribute, node, k_before, k_after for the first greedy step."""
-    space = census_space(spark, data_dir)
-    first = space.order()[:1]
-    rows = [(s.attribute, s.node, space.initial_k, space.k_at(1)) for s in first]
-    return spark.createDataFrame(rows, "attribute string, node string, k_before bigint, k_after bigint")
+    with closing(census_space(spark, data_dir)) as space:
+        first = space.order()[:1]
+        rows = [(s.attribute, s.node, space.initial_k, space.k_at(1)) for s in first]
+        return spark.createDataFrame(rows, "attribute string, node string, k_before bigint, k_after bigint")
 
 
 def anonymization_search(spark: SparkSession, data_dir: str, k: int = RELEASE_K) -> DataFrame:
     """step, attribute, node, k, accepted of the search for ``k``."""
-    space = census_space(spark, data_dir)
-    return trace_frame(spark, space.search(k).steps)
+    with closing(census_space(spark, data_dir)) as space:
+        return trace_frame(spark, space.search(k).steps)
 
 
 def greedy_order_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """step, attribute, node, score, k for the full greedy order."""
-    space = census_space(spark, data_dir)
-    rows = [(s.step, s.attribute, s.node, float(s.score), s.k) for s in space.trace_all()]
-    return spark.createDataFrame(rows, "step int, attribute string, node string, score double, k bigint")
+    with closing(census_space(spark, data_dir)) as space:
+        rows = [(s.step, s.attribute, s.node, float(s.score), s.k) for s in space.trace_all()]
+        return spark.createDataFrame(rows, "step int, attribute string, node string, score double, k bigint")
 
 
 def k_by_target_sweep(spark: SparkSession, data_dir: str, targets: Sequence[int] = SWEEP_TARGETS) -> DataFrame:
     """requested_k, status, steps, final_k for each target; probes are shared across targets."""
-    space = census_space(spark, data_dir)
-    rows = []
-    for t in targets:
-        try:
-            out = space.search(t)
-        except InfeasibleError:
-            rows.append((t, "infeasible", None, None))
-            continue
-        rows.append((t, "done", out.accepted_steps, space.k_at(out.accepted_steps)))
-    return spark.createDataFrame(rows, "requested_k bigint, status string, steps int, final_k bigint")
+    with closing(census_space(spark, data_dir)) as space:
+        rows = []
+        for t in targets:
+            try:
+                out = space.search(t)
+            except InfeasibleError:
+                rows.append((t, "infeasible", None, None))
+                continue
+            rows.append((t, "done", out.accepted_steps, space.k_at(out.accepted_steps)))
+        return spark.createDataFrame(rows, "requested_k bigint, status string, steps int, final_k bigint")
 
 
 def anonymize(space: SearchSpace, k: int):
@@ -271,5 +272,5 @@ def census_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the current census (latest delivery per record) at k = 100, with a report."""
     edges = standard_edges(spark, data_dir)
     current = current_census(spark, data_dir, CENSUS_QIDS + [SENSITIVE])
-    return release_census(spark, current, edges, job_folder(spark, "census_release"))
+    return release_census(spark, current, edges, job_folder(spark, "census_release", input_key(data_dir)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators.hierarchy import edge_list_hierarchy, named_hierarchy
 from kcloak.operators.upsert import latest_per_key
 from kcloak.sources.tables import read_table
@@ -81,4 +81,4 @@ def district_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard hierarchies plus the district tree, as one edge table."""
     std = standard_edges(spark, data_dir).filter(F.col("attribute") != "district")
-    return SizedTable(std.unionByName(district_edges(spark, data_dir))).df
+    return StoredTable(std.unionByName(district_edges(spark, data_dir))).df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators.measure import complete
 from kcloak.operators.recode import identity_labels, level_labels, recode
 from kcloak.operators.scoring import CandidateCounts
@@ -30,7 +30,7 @@ SAMPLE_SEED = 42
 
 def approx_class_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct QID combinations, raw (null a value) and at hierarchy level one (complete rows)."""
-    labels = SizedTable(level_labels(standard_edges(spark, data_dir), GENERALIZATION_LEVEL))
+    labels = StoredTable(level_labels(standard_edges(spark, data_dir), GENERALIZATION_LEVEL))
     rows = recode(census(spark, data_dir).select(*CENSUS_QIDS), labels, CENSUS_QIDS, suffix="__l1")
     lvl = [f"{q}__l1" for q in CENSUS_QIDS]
     return rows.agg(
@@ -41,7 +41,7 @@ def approx_class_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_class_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """quantile, class_size of level-one equivalence class sizes (complete rows)."""
-    labels = SizedTable(level_labels(standard_edges(spark, data_dir), GENERALIZATION_LEVEL))
+    labels = StoredTable(level_labels(standard_edges(spark, data_dir), GENERALIZATION_LEVEL))
     rows = recode(census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE), labels, CENSUS_QIDS)
     sizes = rows.filter(complete(CENSUS_QIDS + [SENSITIVE])).groupBy(*CENSUS_QIDS).agg(F.count(F.lit(1)).alias("size"))
     q = sizes.agg(F.percentile_approx("size", QUANTILES, QUANTILE_ACCURACY).alias("v"))
@@ -67,7 +67,7 @@ def sampled_scores(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_
     entropies and gains are ratios and need no scaling.
     """
     edges = standard_edges(spark, data_dir)
-    labels = SizedTable(identity_labels(edges))
+    labels = StoredTable(identity_labels(edges))
     sample = census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE).sample(fraction=fraction, seed=seed)
     counts = CandidateCounts(recode(sample, labels, CENSUS_QIDS), edges, CENSUS_QIDS, SENSITIVE)
     s = counts.specialization_scores()

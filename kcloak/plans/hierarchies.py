@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators import hierarchy as H
 from kcloak.operators.search import initial_cut, specialize, tree_shapes
 from kcloak.plans.census import CENSUS_QIDS, district_edges, standard_edges
-from kcloak.plans.workspace import job_folder
+from kcloak.plans.workspace import input_key, job_folder
 from kcloak.sources.tables import read_table
 
 # Specializations applied by the example cut job, in order.
@@ -49,8 +49,8 @@ def ingest_hierarchies(spark: SparkSession, docs: DataFrame, out_dir: str) -> Da
     Returns the written edge table read back: doc_id, attribute, node, parent,
     ordinal, depth.  Reruns replace both outputs.
     """
-    flat = SizedTable(H.flatten_documents(docs)).df
-    status = SizedTable(H.document_status(docs, flat)).df
+    flat = StoredTable(H.flatten_documents(docs)).df
+    status = StoredTable(H.document_status(docs, flat)).df
     edges = H.valid_edges(flat, status).select("doc_id", "attribute", "node", "parent", "ordinal", "depth")
     edges.write.mode("overwrite").parquet(f"{out_dir}/edges")
     status.filter(~F.col("valid")).select("doc_id", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
@@ -59,7 +59,7 @@ def ingest_hierarchies(spark: SparkSession, docs: DataFrame, out_dir: str) -> Da
 
 def hierarchy_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents of ``taxonomy_docs`` ingested into one edge table."""
-    return ingest_hierarchies(spark, read_table(spark, data_dir, "taxonomy_docs"), job_folder(spark, "hierarchy_ingest"))
+    return ingest_hierarchies(spark, read_table(spark, data_dir, "taxonomy_docs"), job_folder(spark, "hierarchy_ingest", input_key(data_dir)))
 
 
 def specialize_sequence(edges: DataFrame, qids, steps) -> list[tuple[str, str]]:

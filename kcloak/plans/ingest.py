@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kcloak.operators.synth import CENSUS_COLUMNS, expand, value_lists
@@ -9,7 +10,7 @@ from kcloak.plans.anonymization import release_census
 from kcloak.plans.census import RELEASE_K, census, standard_edges
 from kcloak.plans.workspace import fresh_folder, input_key, job_folder
 from kcloak.sources.csv_io import read_csv, write_csv
-from kcloak.sources.csv_lines import ingest_lines, strict_scan
+from kcloak.sources.csv_lines import judge_lines, split_judged, strict_scan
 from kcloak.sources.tables import read_table
 
 EXPANSION_SEED = 42
@@ -41,15 +42,17 @@ def ingest_extracts(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
     A rerun replaces both tables, so no line is ever written twice.  Returns
     the typed table read back.
     """
-    typed, quarantine = ingest_lines(lines)
+    judged = judge_lines(lines).persist(StorageLevel.DISK_ONLY)  # parsed once for both tables
+    typed, quarantine = split_judged(judged)
     typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    judged.unpersist()
     return spark.read.parquet(f"{out_dir}/typed")
 
 
 def census_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed well-formed extract lines (malformed ones go to the quarantine table)."""
-    return ingest_extracts(spark, extract_lines(spark, data_dir), job_folder(spark, "census_csv_ingest"))
+    return ingest_extracts(spark, extract_lines(spark, data_dir), job_folder(spark, "census_csv_ingest", input_key(data_dir)))
 
 
 def census_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def census_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly read extract files, anonymize at k = 100 and write the weighted release and report."""
-    out = job_folder(spark, "csv_release")
+    out = job_folder(spark, "csv_release", input_key(data_dir))
     rows, rejected = strict_scan(extract_lines(spark, data_dir))
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
     return release_census(spark, rows.select(*CENSUS_COLUMNS), standard_edges(spark, data_dir), out, RELEASE_K)
@@ -73,16 +76,18 @@ def csv_expansion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, rejected = strict_scan(extract_lines(spark, data_dir))
     out = fresh_folder(spark, "csv_expansion")
     rejected.write.parquet(f"{out}/rejected_files")
-    return write_expansion(spark, rows.select(*CENSUS_COLUMNS).cache(), standard_edges(spark, data_dir), out)
+    return write_expansion(spark, rows.select(*CENSUS_COLUMNS), standard_edges(spark, data_dir), out)
 
 
 def write_expansion(spark: SparkSession, rows: DataFrame, edges: DataFrame, out: str, factor: int = 2) -> DataFrame:
-    """Expand ``rows`` to ``factor`` times their count and write it as a single CSV file under ``out``."""
+    """Expand ``rows`` to ``factor`` times their count and write it as a single CSV file under ``out``.
+
+    Returns the expanded rows, which are drawn again in parallel rather than read from the one file.
+    """
     target = factor * rows.count()
     expanded = expand(rows, target, EXPANSION_SEED, value_lists(edges))
-    path = f"{out}/expanded"
-    write_csv(expanded, path, single_file=True)
-    return read_csv(spark, path, expanded.schema)
+    write_csv(expanded, f"{out}/expanded", single_file=True)
+    return expanded
 
 
 def census_expansion_job(spark: SparkSession, data_dir: str) -> DataFrame:

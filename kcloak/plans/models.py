@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators.recode import identity_labels, recode
 from kcloak.plans.anonymization import ROW_KEYS, census_space
 from kcloak.plans.census import CENSUS_QIDS, RELEASE_K, SENSITIVE, census, standard_edges
@@ -61,7 +61,7 @@ def release_classification_error(spark: SparkSession, data_dir: str) -> DataFram
     The gap is the classification cost of generalization.
     """
     rows = _release_rows(spark, data_dir)
-    labels = SizedTable(identity_labels(standard_edges(spark, data_dir)))
+    labels = StoredTable(identity_labels(standard_edges(spark, data_dir)))
     raw = recode(census(spark, data_dir).select(*ROW_KEYS, *CENSUS_QIDS, SENSITIVE), labels, CENSUS_QIDS)
     raw = raw.join(rows.select(*ROW_KEYS).distinct(), list(ROW_KEYS), "left_semi")
     train = F.col("record_id") % 2 == 0

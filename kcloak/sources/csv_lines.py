@@ -38,8 +38,9 @@ NUMERIC_COLUMNS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_lo
 # One field followed by its comma (a comma is appended to every line): a quoted
 # field runs to the first quote that is followed by a comma; an unquoted one
 # cannot start with a quote.
-_FIELD = r'("(?:[^"]|"(?!,))*"|[^",][^,]*|),'
-_WHOLE_LINE = "^(?:" + _FIELD + ")+$"
+# Possessive repeats never back up, so a field of any length needs no stack.
+_FIELD = r'("(?:[^"]++|"(?!,))*+"|[^",][^,]*+|),'
+_WHOLE_LINE = r"\A(?:" + _FIELD + r")++\z"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 TYPED_COLUMNS = ["file_id", "line_no"] + COLUMN_NAMES
@@ -47,7 +48,7 @@ QUARANTINE_COLUMNS = ["file_id", "line_no", "line", "reason"]
 
 
 def _clean(line: Column, line_no: Column) -> Column:
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -99,20 +100,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return judged.join(headers, "file_id", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed, quarantine): well-formed data lines typed, malformed ones with a reason.
-
-    Data lines of a file whose header is wrong are quarantined with reason
-    ``bad_header``.
-    """
-    judged = classify_lines(lines)
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed columns and ``reason``, ``bad_header`` for all lines of a file with a wrong header."""
     reason = F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reason"))
-    judged = judged.withColumn("reason", reason)
+    return classify_lines(lines).withColumn("reason", reason)
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed, quarantine): well-formed data lines typed, malformed ones with a reason."""
     typed = judged.filter(F.col("reason").isNull()).select(*TYPED_COLUMNS)
     quarantine = judged.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return typed, quarantine
 
 
+def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed, quarantine) straight from the lines."""
+    return split_judged(judge_lines(lines))
+
+
 def header_rejects(lines: DataFrame) -> DataFrame:
     """file_id, line_no=1, line, reason='bad_header' for files whose header is wrong."""
     l = lines.filter(F.col("line_no") == 1).select(

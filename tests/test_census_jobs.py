@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators.hierarchy import HierarchyError
 from kcloak.operators.measure import equivalence_classes, k_summary
 from kcloak.operators.recode import cut_labels, recode
@@ -101,7 +101,7 @@ def test_k_after_every_step_matches_direct_recoding(spark, small_dir, space):
         cut = specialize(cut, children, s.attribute, s.node)
         if s.step in probe:
             frame = spark.createDataFrame(cut, "attribute string, node string")
-            labels = SizedTable(cut_labels(edges, frame))
+            labels = StoredTable(cut_labels(edges, frame))
             want[s.step] = k_summary(equivalence_classes(recode(rows, labels, CENSUS_QIDS), CENSUS_QIDS, "income")).first()["k"]
     assert space.k_at_steps(probe) == want
 
@@ -233,7 +233,7 @@ def test_district_release_laws(spark, small_dir):
     qids = CENSUS_QIDS + ["district"]
     sizes = out.groupBy(*qids).agg(F.sum("row_count").alias("s"))
     assert sizes.agg(F.min("s")).first()[0] >= 100
-    labels = SizedTable(identity_labels_for(with_district(spark, small_dir)))
+    labels = StoredTable(identity_labels_for(with_district(spark, small_dir)))
     nodes = recode(census(spark, small_dir).select(*qids, "income"), labels, qids)
     complete_rows = nodes.dropna(subset=qids + ["income"]).count()
     assert out.agg(F.sum("row_count")).first()[0] == complete_rows

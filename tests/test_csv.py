@@ -84,3 +84,17 @@ def test_strict_reader_fails_on_extra_field_even_when_pruned(spark):
 
 def schema_of(spark, ddl):
     return spark.createDataFrame([], ddl).schema
+
+
+def test_fields_of_any_length_and_one_carriage_return(spark):
+    # Lines made up for the test, some deliberately broken.
+    def line(first, last="<=50K"):
+        return ",".join(["39", first, "77516", "Bachelors", "13", *["x"] * 5, "0", "0", "40", "y", last])
+
+    lines = [",".join(HEADER_NAMES), line('"' + "a," * 50_000 + '"'), line('"' + "b" * 100_000), "," * 50_000, line("c", "<=50K\r\r")]
+    df = spark.createDataFrame([(1, "f", n + 1, text) for n, text in enumerate(lines)],
+                               "file_id long, file_name string, line_no int, line string")
+    typed, quarantine = ingest_lines(df)
+    rows = {r.line_no: r for r in typed.collect()}
+    assert rows[2].workclass == "a," * 50_000 and rows[5].income == "<=50K\r"
+    assert {r.line_no: r.reason for r in quarantine.collect()} == {3: "unclosed_quote", 4: "field_count"}

@@ -5,13 +5,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import SizedTable
+from kcloak.functions.joins import StoredTable
 from kcloak.operators.hierarchy import document_hierarchy
 from kcloak.operators.measure import k_anonymity
 from kcloak.operators.recode import level_labels, recode
 from kcloak.operators.search import InfeasibleError, SearchSpace
 
-# Education hierarchy of the small census fixture (made up for the test), children in document order.
+# Education hierarchy of the shared example, children in document order.
 EDUCATION_TREE = ("Any", [
     ("Without-Post-Secondary", [
         ("Preschool", []),
@@ -28,7 +28,7 @@ EDUCATION_TREE = ("Any", [
     ]),
 ])
 
-# Small census table made up for the test:
+# Small census table of the shared example:
 # (education, sex, work_hrs, rows with >50K, rows with <=50K), 34 rows in all.
 FIXTURE = [
     ("9th", "M", 30, 0, 3), ("10th", "M", 32, 0, 4), ("11th", "M", 35, 2, 3), ("12th", "F", 37, 3, 1),
@@ -70,7 +70,7 @@ def test_k_over_raw_columns(table):
 
 
 def test_level_zero_lookups(spark, edges):
-    labels = SizedTable(level_labels(edges, 0))
+    labels = StoredTable(level_labels(edges, 0))
     values = ["5th-6th", "Masters", "Elementary", "Bachelors ", "\tDoctorate", "Male", None, "Any"]
     df = spark.createDataFrame([(v,) for v in values], "education string")
     got = {r["v"]: r["education"] for r in recode(df.withColumn("v", F.col("education")), labels, ["education"]).collect()}
@@ -85,7 +85,7 @@ def test_level_zero_lookups(spark, edges):
 
 
 def test_level_past_a_leaf_is_the_value(spark, edges):
-    labels = SizedTable(level_labels(edges, 4))
+    labels = StoredTable(level_labels(edges, 4))
     df = spark.createDataFrame([("Preschool",), ("Masters",)], "education string")
     got = sorted(r["education"] for r in recode(df, labels, ["education"]).collect())
     assert got == ["Masters", "Preschool"]

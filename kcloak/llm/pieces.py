@@ -21,6 +21,20 @@ LIMIT = 1_200_000
 _WORD_START = re.compile(r" (?=\S)")
 
 
+# A space before white space or the end, where no word starts.
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+
+
+def cut(text: str) -> list[str]:
+    """The text in pieces that start at a space before a word."""
+    if "\0" in text:
+        at = [0, *(m.start() for m in _WORD_START.finditer(text)), len(text)]
+        return [text[a:b] for a, b in zip(at, at[1:])]
+    if _LOOSE_SPACE.search(text):
+        return _WORD_START.sub("\0 ", text).split("\0")
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class Remembered(dict):
     """Ids of a piece as little-endian 32-bit integers, found on first use."""
 
@@ -89,13 +103,7 @@ class TextEncoder:
 
     def __call__(self, text: str) -> bytes:
         """Little-endian 32-bit ids of the whole text."""
-        return b"".join(map(self.remembered.__getitem__, _WORD_START.sub("\0 ", text).split("\0"))) \
-            if "\0" not in text else b"".join(map(self.remembered.__getitem__, self._cut(text)))
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        at = [0, *(m.start() for m in _WORD_START.finditer(text)), len(text)]
-        return [text[a:b] for a, b in zip(at, at[1:])]
+        return b"".join(map(self.remembered.__getitem__, cut(text)))
 
 
 @functools.lru_cache(maxsize=2)

@@ -28,6 +28,7 @@ differ, each is judged by itself.
 
 from __future__ import annotations
 
+import gc
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -43,6 +44,8 @@ LENGTH = 50
 ANCHOR = 24
 _SPAN = LENGTH - ANCHOR + 1  # places of an anchor in a string, and symbols of a string with its anchor as one
 _NO_ID = (1 << 63) - 1
+# Bytes of an anchor's hash.  Anchors that share one by chance are told apart later, by their bytes.
+_HASH_BYTES = 6
 
 # Texts hashed in one go, and symbols in one suffix array (one group of stretches is never split).
 _STRETCH = 1 << 18
@@ -67,7 +70,7 @@ def _anchor_hashes(raw: np.ndarray) -> np.ndarray:
         sums = np.r_[np.uint64(0), np.cumsum(_BYTE[part] * _UP[: len(part)])]
         x = (sums[ANCHOR:] - sums[:-ANCHOR]) * _DOWN[: len(part) - ANCHOR + 1]
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        found.append((x ^ (x >> np.uint64(32)))[: _STRETCH - ANCHOR])
+        found.append((x ^ (x >> np.uint64(32)))[: _STRETCH - ANCHOR] >> np.uint64(64 - 8 * _HASH_BYTES))
     return np.concatenate(found)
 
 
@@ -122,6 +125,18 @@ def _shared(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.repeat(doc[first] != doc[first + sizes - 1], sizes)
 
 
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each number, all lowest bytes first: like bytes side by side compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(packed: pa.Scalar, width: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(width, -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, :width] = planes.T
+    return whole.view(kind).ravel()
+
+
 def _packed(key: np.ndarray, doc: np.ndarray, slot: np.ndarray, known: bool) -> Iterator[pa.RecordBatch]:
     """One row for each slot."""
     order = np.lexsort((doc, slot))
@@ -130,8 +145,8 @@ def _packed(key: np.ndarray, doc: np.ndarray, slot: np.ndarray, known: bool) ->
     last = np.r_[first[1:], len(slot)].astype(np.int64)
     yield pa.RecordBatch.from_pydict({
         "slot": pa.array(slot[first], pa.int32()), "known": pa.array([known] * len(first), pa.bool_()),
-        "anchors": pa.array([key[a:b].tobytes() for a, b in zip(first, last)], pa.binary()),
-        "docs": pa.array([doc[a:b].tobytes() for a, b in zip(first, last)], pa.binary())})
+        "anchors": pa.array([_planes(key[a:b], _HASH_BYTES) for a, b in zip(first, last)], pa.binary()),
+        "docs": pa.array([_planes(doc[a:b], 8) for a, b in zip(first, last)], pa.binary())})
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +154,7 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     asked = []
     for batch in batches:
         for known, key, doc in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-            key, doc = np.frombuffer(key.as_buffer(), np.uint64), np.frombuffer(doc.as_buffer(), np.int64)
+            key, doc = _from_planes(key, _HASH_BYTES, np.uint64), _from_planes(doc, 8, np.int64)
             if known:
                 yield _by_document(key, doc)
             else:
@@ -211,6 +226,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each document loses: spans of its bytes."""
+    gc.disable()  # millions of small tuples, none in a cycle
     asked = defaultdict(lambda: defaultdict(list))
     for batch in batches:
         settled = pa.compute.is_null(batch.column(5))
@@ -225,8 +241,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows += [(doc, content, start, len(piece)) for doc, content, start in holders if doc > least]
             owned.append((piece, place, least, [h for h in holders if h[0] == least]))
         if len(owned) > 1:
-            # An anchor that occurs twice in a stretch can't stand for one symbol.
-            single = all(piece.find(a := piece[at : at + ANCHOR]) == at and piece.find(a, at + 1) < 0 for piece, at, _, _ in owned)
+            # An anchor can stand for one symbol if it is the same in all stretches and occurs once in each.
+            single = len({piece[at : at + ANCHOR] for piece, at, _, _ in owned}) == 1 and all(piece.find(a := piece[at : at + ANCHOR]) == at and piece.find(a, at + 1) < 0 for piece, at, _, _ in owned)
             (once if single else plain).add(_halves_shared(owned) if single else owned, single)
         for block in (once, plain):
             if block.size > _BLOCK:
@@ -234,6 +250,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(rows) > 100_000:
             yield _batch(rows, _SPANS)
             rows = []
+    gc.enable()
     yield _batch(rows + once.spans() + plain.spans(), _SPANS)
 
 

@@ -8,9 +8,10 @@ Texts are compared by suffix arrays, but only where that can matter.  Of the
 24-byte strings inside any 50 bytes, the one with the smallest hash is the same
 in every copy of those 50 bytes.  These anchors come first:
 
-1.  Whole texts that a smaller id has are done with.
-2.  Each document lists its anchors; those that no other document has are done
-    with, which is nearly all of an ordinary text.
+1.  Whole texts that a smaller id has are done with: they lose everything, and
+    whatever they could take from others the smaller id takes too.
+2.  Each other document lists its anchors; those that no other document has are
+    done with, which is nearly all of an ordinary text.
 3.  Around each remaining anchor, the document hands over the bytes of all its
     50-byte strings that have this anchor.  Equal stretches are one, with the
     smallest id that holds them; every other holder loses the whole stretch.
@@ -38,6 +39,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kcloak.functions.lineage import materialize
 from kcloak.llm.suffix_array import suffix_array
 
 LENGTH = 50
@@ -335,9 +337,13 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     whole = docs.select(_document(id_col), docs[text_col].alias("text"), *rest)
     texts = whole.select("doc", "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = texts.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
+    copies = materialize(_copies(texts))
+    # By document alone, so that this join too can read the exchange of the texts.
+    held = copies.groupBy(F.col("doc").alias("holder")).agg(F.collect_set("copied").alias("copied"))
+    others = texts.join(held, (F.col("doc") == F.col("holder")) & F.array_contains("copied", F.xxhash64("text")), "left_anti")
+    shared = others.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
         .repartition(parts, "slot").mapInArrow(_shared_anchors, "doc long, anchors binary") \
-        .withColumn("copied", F.lit(None).cast("long")).unionByName(_copies(texts), allowMissingColumns=True) \
+        .withColumn("copied", F.lit(None).cast("long")).unionByName(copies, allowMissingColumns=True) \
         .groupBy("doc").agg(F.collect_list("anchors").alias("shared"), F.collect_set("copied").alias("copied")) \
         .withColumnRenamed("doc", "holder")
     spans = texts.join(shared, F.col("doc") == F.col("holder")) \

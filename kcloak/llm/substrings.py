@@ -236,9 +236,12 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, doc, content, start, _, piece, place in zip(*(c.to_pylist() for c in batch.filter(pa.compute.invert(settled)).columns)):
             asked[k][piece, place].append((doc, content, start))
     rows, once, plain = [], _Block(_SPAN), _Block(LENGTH)
-    for stretches in asked.values():
-        owned = []
+    while asked:
+        stretches, owned = asked.popitem()[1], []
         for (piece, place), holders in stretches.items():
+            if len(holders) == 1:
+                owned.append((piece, place, holders[0][0], holders))
+                continue
             least = min(holders)[0]
             rows += [(doc, content, start, len(piece)) for doc, content, start in holders if doc > least]
             owned.append((piece, place, least, [h for h in holders if h[0] == least]))
@@ -295,14 +298,18 @@ class _Block:
         text, sizes = np.concatenate([*self.symbols, [0]]), np.array([len(s) for s in self.symbols])
         ends = np.cumsum(sizes)
         number = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.array(suffix_array(text))
+        order = suffix_array(text)
         order = order[order < len(number)]
         order = order[order + self.width < ends[number[order]]]  # strings that end within their stretch
         owner, holders = np.array([least for least, _ in self.owned]), [h for _, h in self.owned]
         rows = []
         if len(order):
-            strings = np.lib.stride_tricks.sliding_window_view(text, self.width)[order]
-            first = np.flatnonzero(np.r_[True, (strings[1:] != strings[:-1]).any(axis=1)])
+            strings = np.lib.stride_tricks.sliding_window_view(text, self.width)
+            first = np.ones(len(order), bool)
+            for at in range(1, len(order), _BLOCK):
+                part = strings[order[at - 1 : at + _BLOCK]]
+                first[at : at + _BLOCK] = (part[1:] != part[:-1]).any(axis=1)
+            first = np.flatnonzero(first)
             least = np.repeat(np.minimum.reduceat(owner[number[order]], first), np.diff(np.r_[first, len(order)]))
             lost = np.sort(order[least < owner[number[order]]])
             cut = np.flatnonzero(np.r_[True, np.diff(lost) > 1]) if len(lost) else lost

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 
 import numpy as np
 
 
-def suffix_array(text: np.ndarray) -> list[int]:
+def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in ascending order.
 
     The last symbol must be smaller than every other.
@@ -27,7 +28,8 @@ def suffix_array(text: np.ndarray) -> list[int]:
     group[members] = np.repeat(starts, np.diff(np.r_[starts, n]))
     place = np.empty(n, np.int64)
     place[members] = np.arange(n)
-    members, group, place, smaller = members.tolist(), group.tolist(), place.tolist(), [-1] * n
+    # Plain arrays take an eighth of the memory of lists, which counts where one passage is in very many documents.
+    members, group, place, smaller = (array("q", x.astype(np.int64).tobytes()) for x in (members, group, place, np.full(n, -1)))
 
     end = n
     while end:
@@ -60,8 +62,8 @@ def suffix_array(text: np.ndarray) -> list[int]:
                 group[j] = raised[group[j]]
         end = start
 
-    free = list(range(n))
-    order, placed = [0] * n, [False] * n
+    free = array("q", range(n))
+    order, placed = array("q", bytes(8 * n)), bytearray(n)
     order[0], placed[n - 1] = n - 1, True
     for rank in range(n):
         j = order[rank] - 1
@@ -70,4 +72,4 @@ def suffix_array(text: np.ndarray) -> list[int]:
             order[at], placed[j] = j, True
             free[group[j]] = at + 1
             j = smaller[j]
-    return order
+    return np.frombuffer(order, np.int64)

@@ -38,7 +38,7 @@ def test_suffix_array_equals_sorting():
     draw = random.Random(3)
     for _ in range(500):
         text = [draw.randint(1, draw.choice([1, 2, 5])) for _ in range(draw.randint(0, 40))] + [0]
-        assert suffix_array(np.array(text)) == sorted(range(len(text)), key=lambda i: text[i:])
+        assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
 def test_passages_equal_brute_force(spark, documents):

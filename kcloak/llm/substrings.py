@@ -18,6 +18,9 @@ in every copy of those 50 bytes.  These anchors come first:
 4.  Different stretches around the same anchor are sorted into one suffix
     array (the anchor counts as a single symbol there).  Equal strings of 50
     bytes are neighbours in it, and all but those of the smallest id go.
+5.  Anchors of very many texts, as at the edge of a common line, would bring
+    too many different stretches together.  Their stretches are handed over as
+    single 50-byte strings, dealt by the string instead of the anchor.
 
 Before each shuffle, what a task has seen twice is handed on once, so a passage
 that a third of all documents share costs one row per task.
@@ -49,7 +52,13 @@ _NO_ID = (1 << 63) - 1
 # Bytes of an anchor's hash.  Anchors that share one by chance are told apart later, by their bytes.
 _HASH_BYTES = 6
 
-# Texts hashed in one go, and symbols in one suffix array (one group of stretches is never split).
+# An anchor is common if it occurs this often in one of so many texts.  Of those, each partition allows for so many:
+# what an anchor beyond that number brings together is a small part of a partition.
+_COMMON = 64
+_SAMPLE = 32
+_COMMON_PER_PART = 64
+
+# Texts hashed in one go, and symbols in one suffix array (the stretches around one anchor stay together).
 _STRETCH = 1 << 18
 _BLOCK = 1 << 17
 
@@ -178,6 +187,40 @@ def _by_document(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
         "doc": pa.array(doc[first], pa.int64()), "anchors": pa.array([key[a:b].tobytes() for a, b in zip(first, last)], pa.binary())})
 
 
+def _counted_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        key, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(anchors(raw)[1] for _, raw in _texts(batch))]), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"anchor": pa.array(key.view(np.int64)), "times": pa.array(times, pa.int64())})
+
+
+def common_anchors(texts: DataFrame, parts: int) -> np.ndarray:
+    """Anchors that occur thousands of times, as a sample of the texts tells.
+
+    The choice only decides how strings are dealt to tasks, never which are found.
+    """
+    found = texts.filter(F.xxhash64("doc", "text") % _SAMPLE == 0).mapInArrow(_counted_anchors, "anchor long, times long") \
+        .groupBy("anchor").agg(F.sum("times").alias("times")).filter(F.col("times") >= _COMMON) \
+        .orderBy(F.desc("times"), "anchor").limit(_COMMON_PER_PART * parts).collect()
+    return np.array([r.anchor for r in found], np.int64).view(np.uint64)
+
+
+def _one_by_one(every: np.ndarray, key: np.ndarray, first: np.ndarray, last: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs with those of common anchors split into single strings, which have a hash of their own as key.
+
+    Returns keys, first and last starts, and which runs are such strings.
+    """
+    split = np.isin(key, common)
+    sizes = np.where(split, last - first + 1, 1)
+    run = np.repeat(np.arange(len(key)), sizes)
+    start = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    split = split[run]
+    key, last = key[run], np.where(split, start, last[run])
+    at = start[split]
+    # These three 24-byte strings cover all 50 bytes.
+    key[split] = every[at] + every[at + ANCHOR] * np.uint64(_BASE) + every[at + LENGTH - ANCHOR] * np.uint64(0xD6E8FEB86659FD93)
+    return key, start, last, split
+
+
 _STRETCHES = "anchor long, doc long, content long, start int, length int, bytes binary, place int"
 _SPANS = "doc long, content long, start int, length int"
 
@@ -189,8 +232,11 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, (_, t) in zip(columns, fields)], names=[n for n, _ in fields])
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes around each shared anchor; copies of a stretch within a batch are settled here, without bytes."""
+def _stretches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Bytes around each shared anchor; copies of a stretch within a batch are settled here, without bytes.
+
+    ``length`` exceeds that of the bytes where a single string follows itself at once, as in a line of dashes.
+    """
     for batch in batches:
         rows, seen = [], {}
         content, shared, copied = (batch.column(c).to_pylist() for c in (2, 3, 4))
@@ -206,14 +252,20 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             every, key, first, last = anchors(raw)
             mine = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in shared[n]]))
             picked = np.isin(key, mine, kind="sort")
-            key, first, last = key[picked].view(np.int64), first[picked], last[picked]
-            if not len(key):
+            if not picked.any():
                 continue
+            key, first, last, split = _one_by_one(every, key[picked], first[picked], last[picked], common)
             place = last - first + np.lib.stride_tricks.sliding_window_view(every, _SPAN)[last].argmin(axis=1)
-            whole, begin, end = raw.tobytes(), 0, 0
-            for k, a, b, at in zip(key.tolist(), first.tolist(), (last + LENGTH).tolist(), place.tolist()):
+            whole, begin, end, latest = raw.tobytes(), 0, 0, {}
+            for k, a, b, at, string in zip(key.view(np.int64).tolist(), first.tolist(), (last + LENGTH).tolist(), place.tolist(), split.tolist()):
                 piece = whole[a:b]
                 if seen.setdefault(piece, doc) == doc:
+                    row = latest.get(piece) if string else None
+                    if row is not None and a <= rows[row][3] + rows[row][4]:
+                        rows[row] = (*rows[row][:4], b - rows[row][3], piece, at)
+                        continue
+                    if string:
+                        latest[piece] = len(rows)
                     rows.append((k, doc, content[n], a, b - a, piece, at))
                 elif a <= end:
                     end = b
@@ -233,8 +285,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         settled = pa.compute.is_null(batch.column(5))
         yield batch.filter(settled).select(["doc", "content", "start", "length"])
-        for k, doc, content, start, _, piece, place in zip(*(c.to_pylist() for c in batch.filter(pa.compute.invert(settled)).columns)):
-            asked[k][piece, place].append((doc, content, start))
+        for k, doc, content, start, length, piece, place in zip(*(c.to_pylist() for c in batch.filter(pa.compute.invert(settled)).columns)):
+            asked[k][piece, place].append((doc, content, start, length))
     rows, once, plain = [], _Block(_SPAN), _Block(LENGTH)
     while asked:
         stretches, owned = asked.popitem()[1], []
@@ -243,7 +295,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 owned.append((piece, place, holders[0][0], holders))
                 continue
             least = min(holders)[0]
-            rows += [(doc, content, start, len(piece)) for doc, content, start in holders if doc > least]
+            rows += [h for h in holders if h[0] > least]
             owned.append((piece, place, least, [h for h in holders if h[0] == least]))
         if len(owned) > 1:
             # An anchor can stand for one symbol if it is the same in all stretches and occurs once in each.
@@ -316,7 +368,7 @@ class _Block:
             for a, b in zip(lost[cut].tolist(), lost[np.r_[cut[1:], len(lost)] - 1].tolist() if len(lost) else ()):
                 n = number[a]
                 at = a - int(ends[n] - sizes[n])
-                rows += [(doc, content, start + at, b - a + LENGTH) for doc, content, start in holders[n]]
+                rows += [(doc, content, start + at, b - a + LENGTH) for doc, content, start, _ in holders[n]]
         self.clear()
         return rows
 
@@ -332,6 +384,22 @@ def _copies(texts: DataFrame) -> DataFrame:
     return known.join(first, ["copied", "check"]).filter("doc > first").select("doc", "copied")
 
 
+def stretches(texts: DataFrame, copies: DataFrame, parts: int) -> DataFrame:
+    """What documents have around the anchors that they share, to be compared among equal values of ``anchor``."""
+    common = common_anchors(texts, parts)
+    # By document alone, so that this join too can read the exchange of the texts.
+    held = copies.groupBy(F.col("doc").alias("holder")).agg(F.collect_set("copied").alias("copied"))
+    others = texts.join(held, (F.col("doc") == F.col("holder")) & F.array_contains("copied", F.xxhash64("text")), "left_anti")
+    shared = others.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
+        .repartition(parts, "slot").mapInArrow(_shared_anchors, "doc long, anchors binary") \
+        .withColumn("copied", F.lit(None).cast("long")).unionByName(copies, allowMissingColumns=True) \
+        .groupBy("doc").agg(F.collect_list("anchors").alias("shared"), F.collect_set("copied").alias("copied")) \
+        .withColumnRenamed("doc", "holder")
+    return texts.join(shared, F.col("doc") == F.col("holder")) \
+        .select("doc", "text", F.xxhash64("text").alias("content"), "shared", "copied") \
+        .mapInArrow(lambda batches: _stretches(batches, common), _STRETCHES)
+
+
 def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row with its ``text`` and ``repeats``, the spans of bytes to remove.
 
@@ -345,16 +413,7 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = whole.select("doc", "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = materialize(_copies(texts))
-    # By document alone, so that this join too can read the exchange of the texts.
-    held = copies.groupBy(F.col("doc").alias("holder")).agg(F.collect_set("copied").alias("copied"))
-    others = texts.join(held, (F.col("doc") == F.col("holder")) & F.array_contains("copied", F.xxhash64("text")), "left_anti")
-    shared = others.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
-        .repartition(parts, "slot").mapInArrow(_shared_anchors, "doc long, anchors binary") \
-        .withColumn("copied", F.lit(None).cast("long")).unionByName(copies, allowMissingColumns=True) \
-        .groupBy("doc").agg(F.collect_list("anchors").alias("shared"), F.collect_set("copied").alias("copied")) \
-        .withColumnRenamed("doc", "holder")
-    spans = texts.join(shared, F.col("doc") == F.col("holder")) \
-        .select("doc", "text", F.xxhash64("text").alias("content"), "shared", "copied").mapInArrow(_stretches, _STRETCHES) \
+    spans = stretches(texts, copies, parts) \
         .repartition(parts, "anchor").mapInArrow(_repeats, _SPANS) \
         .groupBy("doc").agg(F.collect_list(F.struct("content", "start", "length")).alias("repeats")).withColumnRenamed("doc", "loser")
     found = whole.join(spans, F.col("doc") == F.col("loser"), "left").drop("loser")

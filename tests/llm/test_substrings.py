@@ -5,6 +5,7 @@ import random
 import numpy as np
 from kcloak.llm import substrings
 from kcloak.llm.suffix_array import suffix_array
+from pyspark.sql import functions as F
 
 
 def expected(rows):
@@ -62,3 +63,29 @@ def test_removal_keeps_rows_columns_and_whole_characters(spark, documents):
 
 def test_empty_table(spark, documents):
     assert substrings.remove_repeats(documents([(1, "a")]).limit(0)).count() == 0
+
+
+def test_common_line_is_dealt_to_many_tasks(spark, documents):
+    draw = random.Random(8)
+
+    def noise(size):
+        return "".join(draw.choices("abcdefghijklmnop ", k=size))
+
+    line, dashes = "this notice stands in every one of the texts made up here", "-" * 90
+    edges = [noise(30) for _ in range(40)]
+    rows = [(n, noise(40) + (draw.choice(edges) if n % 4 == 0 else noise(30)) + line + noise(40) + dashes[draw.randint(0, 40):] + noise(5))
+            for n in range(6000)]
+    df = documents(rows)
+    texts = df.select(F.col("doc_id").alias("doc"), "text")
+    dealt = substrings.stretches(texts, substrings._copies(texts), 8).filter("bytes is not null")
+    assert dealt.groupBy("anchor").count().agg(F.max("count")).first()[0] < 1.5 * substrings._COMMON * substrings._SAMPLE
+
+    least = {}
+    for doc, text in rows:
+        for at in range(len(text) - 49):
+            least.setdefault(text[at : at + 50], doc)
+    left = []
+    for doc, text in rows:
+        gone = {b for at in range(len(text) - 49) if least[text[at : at + 50]] < doc for b in range(at, at + 50)}
+        left.append((doc, "".join(c for n, c in enumerate(text) if n not in gone).encode()))
+    assert in_order(found(df)) == in_order(left)

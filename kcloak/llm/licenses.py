@@ -3,7 +3,7 @@ r"""Licence notices in texts, found by ordered signature rules.
 A signature names a licence and the way it is mentioned: by identifier, by
 name with the verb that grants it, by name alone, or by its address.  Rules
 are tried in that order of priority.  A rule runs only on texts that hold its
-keyword, which spares nearly all texts nearly all rules.  Where detections
+keyword, the longest words that its pattern can't match without; that spares nearly all texts nearly all rules.  Where detections
 overlap, one that lies within another is suppressed if the other has at least
 its priority, so "GNU Lesser General Public License" does not also count as
 the plain GPL.
@@ -20,6 +20,8 @@ null text counts as empty.  Repeated rows are scanned alike.
 from __future__ import annotations
 
 import json
+import re
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,53 +31,57 @@ PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights r
 
 PHRASE_CONFIDENCE = 0.5
 
-# Licences: label, keyword that every mention contains, name as a pattern over single-spaced words, address.
+# Licences: label, name as a pattern over single-spaced words, address.
 LICENCES = (
-    ("mit", "mit licen", r"mit(?: expat)?", r"opensource org licenses mit"),
-    ("mit", "identifier mit", r"mit", r"opensource org licenses mit"),
-    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", r"apache org licenses license 2 0"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1", r"apache org licenses license 1 1"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)", r"opensource org licenses bsd 2 clause"),
-    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)", r"opensource org licenses bsd 3 clause"),
-    ("bsd", "bsd", r"bsd", r"opensource org licenses bsd license"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?2(?: 0)?", r"gnu org licenses (?:old licenses )?gpl 2 0"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?3(?: 0)?", r"gnu org licenses gpl 3 0"),
-    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public license", r"gnu org licenses lgpl"),
-    ("agpl", "affero", r"(?:gnu )?affero general public license", r"gnu org licenses agpl"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation license", r"gnu org licenses fdl"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: version| v)? ?2(?: 0)?", r"mozilla org mpl 2 0"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? ?1 1", r"mozilla org mpl 1 1"),
-    ("epl", "eclipse", r"eclipse public license", r"eclipse org legal epl"),
-    ("cddl", "common development", r"common development and distribution license", r"opensource org licenses cddl"),
-    ("cpl", "common public", r"common public license", r"opensource org licenses cpl"),
-    ("eupl", "european union", r"european union public licen[cs]e", r"joinup ec europa eu collection eupl"),
-    ("isc", "isc", r"isc", r"opensource org licenses isc"),
-    ("zlib", "zlib", r"zlib(?: libpng)?", r"opensource org licenses zlib"),
-    ("boost", "boost", r"boost software license", r"boost org license 1 0"),
-    ("artistic", "artistic", r"artistic license", r"opensource org licenses artistic"),
-    ("python", "python", r"python software foundation license", r"docs python org 3 license"),
-    ("php", "php", r"php license", r"php net license"),
-    ("ruby", "ruby", r"ruby license", r"ruby lang org en about license"),
-    ("openssl", "openssl", r"openssl license", r"openssl org source license"),
-    ("unlicense", "unlicense", r"unlicense", r"unlicense org"),
-    ("wtfpl", "wtfpl", r"wtfpl", r"wtfpl net"),
-    ("ofl", "open font", r"(?:sil )?open font license", r"scripts sil org ofl"),
-    ("odbl", "open database", r"open database license", r"opendatacommons org licenses odbl"),
-    ("odc-by", "open data commons", r"open data commons attribution(?: license)?", r"opendatacommons org licenses by"),
-    ("pddl", "public domain dedication", r"public domain dedication and license", r"opendatacommons org licenses pddl"),
-    ("cc0", "cc0", r"cc0(?: 1 0)?", r"creativecommons org publicdomain zero"),
-    ("cc-by-sa", "by sa", r"cc by sa(?: [1234] [05])?", r"creativecommons org licenses by sa"),
-    ("cc-by-nd", "by nd", r"cc by nd(?: [1234] [05])?", r"creativecommons org licenses by nd"),
-    ("cc-by-nc", "by nc", r"cc by nc(?: [1234] [05])?", r"creativecommons org licenses by nc"),
-    ("cc-by-nc-sa", "by nc sa", r"cc by nc sa(?: [1234] [05])?", r"creativecommons org licenses by nc sa"),
-    ("cc-by-nc-nd", "by nc nd", r"cc by nc nd(?: [1234] [05])?", r"creativecommons org licenses by nc nd"),
-    ("cc-attribution", "creative commons", r"creative commons attribution", r"creativecommons org licenses by"),
-    ("public-domain", "public domain", r"public domain", r"creativecommons org licenses publicdomain"),
-    ("crown-copyright", "crown copyright", r"crown copyright", r"nationalarchives gov uk information management"),
-    ("open-government", "open government", r"open government licen[cs]e", r"nationalarchives gov uk doc open government licence"),
-    ("copyright", "copyright", r"copyright(?: c)?(?: (?:19|20)[0-9][0-9])+", r"copyright gov"),
-    ("proprietary", "proprietary", r"proprietary and confidential", r"proprietary license"),
-    ("no-redistribution", "redistribut", r"(?:do not|may not be) redistribut(?:e|ed)", r"redistribution (?:is )?prohibited"),
+    ("mit", r"mit(?: expat)?", r"opensource org licenses mit"),
+    ("apache-2.0", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", r"apache org licenses license 2 0"),
+    ("apache-1.1", r"apache(?: software)?(?: license)?(?: version)? 1 1", r"apache org licenses license 1 1"),
+    ("bsd-2-clause", r"simplified bsd", r"opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", r"bsd 2 clause", r"opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", r"2 clause bsd", r"opensource org licenses bsd 2 clause"),
+    ("bsd-3-clause", r"new bsd", r"opensource org licenses bsd 3 clause"),
+    ("bsd-3-clause", r"modified bsd", r"opensource org licenses bsd 3 clause"),
+    ("bsd-3-clause", r"bsd 3 clause", r"opensource org licenses bsd 3 clause"),
+    ("bsd-3-clause", r"3 clause bsd", r"opensource org licenses bsd 3 clause"),
+    ("bsd", r"bsd", r"opensource org licenses bsd license"),
+    ("gpl-2.0", r"(?:gnu )?general public license(?: version| v)? ?2(?: 0)?", r"gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3.0", r"(?:gnu )?general public license(?: version| v)? ?3(?: 0)?", r"gnu org licenses gpl 3 0"),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license", r"gnu org licenses lgpl"),
+    ("agpl", r"(?:gnu )?affero general public license", r"gnu org licenses agpl"),
+    ("gfdl", r"(?:gnu )?free documentation license", r"gnu org licenses fdl"),
+    ("mpl-2.0", r"mozilla public license(?: version| v)? ?2(?: 0)?", r"mozilla org mpl 2 0"),
+    ("mpl-1.1", r"mozilla public license(?: version| v)? ?1 1", r"mozilla org mpl 1 1"),
+    ("epl", r"eclipse public license", r"eclipse org legal epl"),
+    ("cddl", r"common development and distribution license", r"opensource org licenses cddl"),
+    ("cpl", r"common public license", r"opensource org licenses cpl"),
+    ("eupl", r"european union public licen[cs]e", r"joinup ec europa eu collection eupl"),
+    ("isc", r"isc", r"opensource org licenses isc"),
+    ("zlib", r"zlib(?: libpng)?", r"opensource org licenses zlib"),
+    ("boost", r"boost software license", r"boost org license 1 0"),
+    ("artistic", r"artistic license", r"opensource org licenses artistic"),
+    ("python", r"python software foundation license", r"docs python org 3 license"),
+    ("php", r"php license", r"php net license"),
+    ("ruby", r"ruby license", r"ruby lang org en about license"),
+    ("openssl", r"openssl license", r"openssl org source license"),
+    ("unlicense", r"unlicense", r"unlicense org"),
+    ("wtfpl", r"wtfpl", r"wtfpl net"),
+    ("ofl", r"(?:sil )?open font license", r"scripts sil org ofl"),
+    ("odbl", r"open database license", r"opendatacommons org licenses odbl"),
+    ("odc-by", r"open data commons attribution(?: license)?", r"opendatacommons org licenses by"),
+    ("pddl", r"public domain dedication and license", r"opendatacommons org licenses pddl"),
+    ("cc0", r"cc0(?: 1 0)?", r"creativecommons org publicdomain zero"),
+    ("cc-by-sa", r"cc by sa(?: [1234] [05])?", r"creativecommons org licenses by sa"),
+    ("cc-by-nd", r"cc by nd(?: [1234] [05])?", r"creativecommons org licenses by nd"),
+    ("cc-by-nc", r"cc by nc(?: [1234] [05])?", r"creativecommons org licenses by nc"),
+    ("cc-by-nc-sa", r"cc by nc sa(?: [1234] [05])?", r"creativecommons org licenses by nc sa"),
+    ("cc-by-nc-nd", r"cc by nc nd(?: [1234] [05])?", r"creativecommons org licenses by nc nd"),
+    ("cc-attribution", r"creative commons attribution", r"creativecommons org licenses by"),
+    ("public-domain", r"public domain", r"creativecommons org licenses publicdomain"),
+    ("crown-copyright", r"crown copyright", r"nationalarchives gov uk information management"),
+    ("open-government", r"open government licen[cs]e", r"nationalarchives gov uk doc open government licence"),
+    ("copyright", r"copyright(?: c)?(?: (?:19|20)[0-9][0-9])+", r"copyright gov"),
+    ("proprietary", r"proprietary and confidential", r"proprietary license"),
+    ("no-redistribution", r"(?:do not|may not be) redistribut(?:e|ed)", r"redistribution (?:is )?prohibited"),
 )
 
 # Ways to mention a licence, in order of priority: pattern around its name, and confidence.
@@ -91,13 +97,20 @@ FORMS = (
 _BARE = {"mit", "isc", "bsd", "zlib", "ruby", "php"}
 
 
+def keyword(pattern: str) -> str:
+    """The longest words that every match of a pattern holds; the last word may be only the start of one."""
+    while (shorter := re.sub(r"\(\?[:=]([^()]*)\)[?+]?", lambda m: "\n " if all(x.endswith(" ") for x in m[1].split("|")) else "\n", pattern)) != pattern:
+        pattern = shorter
+    return max(re.findall(r"(?<= )[a-z0-9][a-z0-9 ]*", re.sub(r"\[[^]]*\][?+]?|.[?+]", "\n", pattern)), key=len).rstrip()
+
 
 def rules() -> list[dict]:
     """Every signature rule, by priority (0 first): keyword, pattern, label and confidence."""
-    return [{"priority": p, "keyword": keyword, "pattern": f" {form.format(name=name, address=address)}(?= )",
-             "label": label, "confidence": confidence}
-            for p, (form, confidence) in enumerate(FORMS) for label, keyword, name, address in LICENCES
-            if form != "{name}" or label not in _BARE]
+    found = {(p, f" {form.format(name=name, address=address)}(?= )", label, confidence): None
+             for p, (form, confidence) in enumerate(FORMS) for label, name, address in LICENCES
+             if form != "{name}" or label not in _BARE}
+    return [{"priority": p, "keyword": keyword(pattern), "pattern": pattern, "label": label, "confidence": confidence}
+            for p, pattern, label, confidence in found]
 
 
 def _spaces(text: Column) -> Column:
@@ -127,7 +140,8 @@ def _phrase_places(text: Column, phrase: str, label: str) -> Column:
 
 
 def _any_word(starts: list[str]) -> str:
-    return " (?:" + "|".join(starts) + ")"
+    by_letter = groupby(sorted(set(starts)), key=lambda s: s[0])
+    return " (?:" + "|".join(f"{letter}(?:{'|'.join(s[1:] for s in group)})" for letter, group in by_letter) + ")"
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,13 +157,14 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
     nothing = F.array().cast("array<struct<start:int,end:int,label:string>>")
     phrases = F.concat(*[_phrase_places(text, phrase, label) for phrase, label in PHRASES])
-    keywords = sorted({keyword for _, keyword, _, _ in LICENCES})
+    table = rules()
+    keywords = sorted({r["keyword"] for r in table})
     held = texts.select(
         "doc_id", "text", (_spaces(text) - 1).cast("long").alias("n_words"),
         F.when(text.rlike(_any_word([phrase for phrase, _ in PHRASES])), phrases).otherwise(nothing).alias("phrases"),
-        F.when(text.rlike(_any_word(keywords)), F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(text, k))).alias("keywords"))
+        F.when(text.rlike(_any_word(keywords)), F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(text, F.concat(F.lit(" "), k)))).alias("keywords"))
 
-    table = F.from_json(F.lit(json.dumps(rules())),
+    table = F.from_json(F.lit(json.dumps(table)),
                         "array<struct<priority:int,keyword:string,pattern:string,label:string,confidence:double>>")
     fitting = F.filter(table, lambda r: F.array_contains("keywords", r["keyword"]))
     detected = F.flatten(F.transform(fitting, lambda r: F.transform(_places(text, r["pattern"]), lambda p: F.struct(

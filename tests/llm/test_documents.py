@@ -1,6 +1,7 @@
 """Archives, conversations, quality rules, licence notices and MinHash against plain code; all texts are made up."""
 
 import random
+import re
 import tempfile
 
 import pytest
@@ -83,6 +84,31 @@ def test_licence_rules_suppress_what_lies_within(spark, documents):
     assert len(licenses.rules()) > 200
 
 
+def shortest_mention(pattern):
+    """A text that a licence pattern matches, without its optional parts."""
+    text = pattern.removesuffix("(?= )")
+    while (shorter := re.sub(r"\(\?:([^()|]*)[^()]*\)([?+]?)", lambda m: "" if m[2] == "?" else m[1], text)) != text:
+        text = shorter
+    return re.sub(r".\?", "", re.sub(r"\[(.)[^]]*\]", r"\1", text))
+
+
+def test_every_licence_rule_fires_on_its_own_mention(spark, documents):
+    rules = licenses.rules()
+    mentions = [shortest_mention(r["pattern"]) for r in rules]
+    assert all(re.fullmatch(r["pattern"] + " ", m + " ") for r, m in zip(rules, mentions))
+    found = {r.doc_id: r for r in licenses.summary(licenses.scan(documents(list(enumerate(mentions))))).collect()}
+    silent = [m for n, (r, m) in enumerate(zip(rules, mentions)) if r["label"] not in found[n].labels.split(",") or found[n].score < r["confidence"]]
+    assert silent == []
+
+
+def test_licence_mentions_without_the_usual_words(spark, documents):
+    mentions = {"Released under MIT.": "mit", "MIT Expat License": "mit", "https://opensource.org/licenses/MIT": "mit",
+                "https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0", "http://creativecommons.org/licenses/by/4.0/": "cc-attribution",
+                "https://creativecommons.org/publicdomain/zero/1.0/": "cc0"}
+    found = {r.doc_id: r.labels for r in licenses.summary(licenses.scan(documents(list(enumerate(mentions))))).collect()}
+    assert [found[n] for n in range(len(mentions))] == list(mentions.values())
+
+
 def test_minhash_estimates_and_finds_near_copies(spark, documents):
     draw = random.Random(4)
     texts = [[draw.choice("abcdefgh") * draw.randint(1, 9) for _ in range(300)] for _ in range(12)]

@@ -1,7 +1,7 @@
 r"""Licence notices in texts, found by ordered signature rules.
 
-A signature names a licence and the way it is mentioned: by identifier, by
-name with the verb that grants it, by name alone, or by its address.  Rules
+A signature names a licence and the way it is mentioned: by identifier, by a
+sentence of its text, by name with the verb that grants it, by name alone, or by its address.  Rules
 are tried in that order of priority.  A rule runs only on texts that hold its
 keyword, the longest words that its pattern can't match without; that spares nearly all texts nearly all rules.  Where detections
 overlap, one that lies within another is suppressed if the other has at least
@@ -84,9 +84,108 @@ LICENCES = (
     ("no-redistribution", r"(?:do not|may not be) redistribut(?:e|ed)", r"redistribution (?:is )?prohibited"),
 )
 
-# Ways to mention a licence, in order of priority: pattern around its name, and confidence.
+# SPDX identifiers.
+IDENTIFIERS = (
+    ("mit", ("mit", "mit 0", "x11",)),
+    ("apache-2.0", ("apache 2 0",)),
+    ("apache-1.1", ("apache 1 1",)),
+    ("bsd-2-clause", ("bsd 2 clause", "bsd 2 clause patent",)),
+    ("bsd-3-clause", ("bsd 3 clause", "bsd 3 clause clear",)),
+    ("bsd", ("0bsd", "bsd 4 clause", "bsd source code",)),
+    ("gpl-1.0", ("gpl 1 0(?: only| or later)?",)),
+    ("gpl-2.0", ("gpl 2 0(?: only| or later)?",)),
+    ("gpl-3.0", ("gpl 3 0(?: only| or later)?",)),
+    ("lgpl", ("lgpl 2 0(?: only| or later)?", "lgpl 2 1(?: only| or later)?", "lgpl 3 0(?: only| or later)?",)),
+    ("agpl", ("agpl 1 0(?: only| or later)?", "agpl 3 0(?: only| or later)?",)),
+    ("gfdl", ("gfdl 1 1(?: only| or later)?", "gfdl 1 2(?: only| or later)?", "gfdl 1 3(?: only| or later)?",)),
+    ("mpl-1.1", ("mpl 1 1",)),
+    ("mpl-2.0", ("mpl 2 0(?: no copyleft exception)?",)),
+    ("epl", ("epl 1 0", "epl 2 0",)),
+    ("cddl", ("cddl 1 0", "cddl 1 1",)),
+    ("cpl", ("cpl 1 0",)),
+    ("eupl", ("eupl 1 1", "eupl 1 2",)),
+    ("isc", ("isc",)),
+    ("zlib", ("zlib", "libpng 2 0",)),
+    ("boost", ("bsl 1 0",)),
+    ("artistic", ("artistic 1 0(?: perl)?", "artistic 2 0",)),
+    ("python", ("psf 2 0", "python 2 0",)),
+    ("php", ("php 3 0", "php 3 01",)),
+    ("ruby", ("ruby",)),
+    ("openssl", ("openssl",)),
+    ("unlicense", ("unlicense",)),
+    ("wtfpl", ("wtfpl",)),
+    ("ofl", ("ofl 1 0", "ofl 1 1",)),
+    ("odbl", ("odbl 1 0",)),
+    ("odc-by", ("odc by 1 0",)),
+    ("pddl", ("pddl 1 0",)),
+    ("cc0", ("cc0 1 0",)),
+    ("cc-attribution", ("cc by 1 0", "cc by 2 0", "cc by 2 5", "cc by 3 0", "cc by 4 0",)),
+    ("cc-by-sa", ("cc by sa [1234] [05]",)),
+    ("cc-by-nd", ("cc by nd [1234] [05]",)),
+    ("cc-by-nc", ("cc by nc [1234] [05]",)),
+    ("cc-by-nc-sa", ("cc by nc sa [1234] [05]",)),
+    ("cc-by-nc-nd", ("cc by nc nd [1234] [05]",)),
+)
+
+# Usual abbreviations.
+ABBREVIATIONS = (
+    ("apache-2.0", ("apache2", "apachev2", "apache v2", "asl 2 0",)),
+    ("gpl", ("gpl", "gnu gpl",)),
+    ("gpl-2.0", ("gplv2", "gpl v2", "gpl 2", "gpl version 2",)),
+    ("gpl-3.0", ("gplv3", "gpl v3", "gpl 3", "gpl version 3",)),
+    ("lgpl", ("lgpl", "lgplv2", "lgplv2 1", "lgplv3", "lgpl v2 1", "lgpl v3",)),
+    ("agpl", ("agpl", "agplv3", "agpl v3",)),
+    ("gfdl", ("gfdl", "gnu fdl",)),
+    ("mpl-1.1", ("mplv1 1", "mpl v1 1",)),
+    ("mpl-2.0", ("mplv2", "mpl2", "mpl v2 0",)),
+    ("epl", ("eplv1", "eplv2", "epl v1 0", "epl v2 0",)),
+    ("cddl", ("cddl",)),
+    ("eupl", ("eupl",)),
+    ("boost", ("boost license",)),
+    ("ofl", ("sil ofl",)),
+    ("odbl", ("odbl",)),
+    ("odc-by", ("odc by",)),
+    ("pddl", ("pddl",)),
+)
+
+# Sentences that stand in a licence's own text or in the notice that it asks for.
+SENTENCES = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "permission is hereby granted free of charge"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability"),
+    ("bsd", "redistribution and use in source and binary forms"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("zlib", "altered source versions must be plainly marked as such"),
+    ("apache-2.0", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-1.1", "this product includes software developed by the apache software foundation"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gpl-2.0", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3.0", "gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("cddl", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the fuck you want to public license"),
+    ("openssl", "this product includes software developed by the openssl project"),
+    ("php", "this product includes php software freely available from"),
+    ("ofl", "this font software is licensed under the sil open font license"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("public-domain", "the author disclaims copyright to this source code"),
+)
+
+# Ways to mention a licence by name, in order of priority: pattern around the name, and confidence.
 FORMS = (
-    (r"spdx license identifier {name}", 1.0),
     (r"(?:licensed|released|distributed|published|available|provided|covered)(?: to you)? (?:under|by)(?: the)?(?: terms of the)? {name}(?: license)?", 0.95),
     (r"(?:under|subject to)(?: the)?(?: terms(?: and conditions)? of)?(?: the)? {name}(?: license)?", 0.9),
     (r"{address}", 0.85),
@@ -94,7 +193,10 @@ FORMS = (
     (r"{name}", 0.6),
 )
 # Short names that are words of their own in other texts count only with a verb or the word licence.
-_BARE = {"mit", "isc", "bsd", "zlib", "ruby", "php"}
+_BARE = {"mit", "mit(?: expat)?", "isc", "bsd", "zlib(?: libpng)?", "ruby", "php", "x11", "openssl",
+         "mit 0", "bsd source code", "libpng 2 0", "python 2 0", "psf 2 0", "php 3 0", "php 3 01"}
+# Statements, which nothing is licensed under.
+_STATEMENTS = {"crown-copyright", "copyright", "proprietary", "no-redistribution"}
 
 
 def keyword(pattern: str) -> str:
@@ -104,13 +206,28 @@ def keyword(pattern: str) -> str:
     return max(re.findall(r"(?<= )[a-z0-9][a-z0-9 ]*", re.sub(r"\[[^]]*\][?+]?|.[?+]", "\n", pattern)), key=len).rstrip()
 
 
+def _named(label: str, name: str) -> list[tuple[int, str, str, float]]:
+    """Rules for the ways in which texts use a licence's name."""
+    found = []
+    for p, (form, confidence) in enumerate(FORMS, 2):
+        if label in _STATEMENTS and form != "{name}" or name in _BARE and form == "{name}":
+            continue
+        if "{name}" not in form or form.startswith("{name} ") and re.search("licen[^ ]*$", name):
+            continue
+        # "Published by MIT" names a publisher.
+        found.append((p, (form.replace("|by)", ")") if name in _BARE else form).format(name=name), label, confidence))
+    return found
+
+
 def rules() -> list[dict]:
     """Every signature rule, by priority (0 first): keyword, pattern, label and confidence."""
-    found = {(p, f" {form.format(name=name, address=address)}(?= )", label, confidence): None
-             for p, (form, confidence) in enumerate(FORMS) for label, name, address in LICENCES
-             if form != "{name}" or label not in _BARE}
-    return [{"priority": p, "keyword": keyword(pattern), "pattern": pattern, "label": label, "confidence": confidence}
-            for p, pattern, label, confidence in found]
+    known = [(0, f"spdx license identifier {name}", label, 1.0) for label, names in IDENTIFIERS for name in names]
+    known += [(1, sentence, label, 0.95) for label, sentence in SENTENCES]
+    known += [(2 + p, address, label, confidence) for p, (form, confidence) in enumerate(FORMS) if form == "{address}" for label, _, address in LICENCES]
+    known += [rule for label, name, _ in LICENCES for rule in _named(label, name)]
+    known += [rule for label, names in IDENTIFIERS + ABBREVIATIONS for name in names for rule in _named(label, name)]
+    return [{"priority": p, "keyword": keyword(f" {pattern}"), "pattern": f" {pattern}(?= )", "label": label, "confidence": confidence}
+            for p, pattern, label, confidence in sorted(dict.fromkeys(known))]
 
 
 def _spaces(text: Column) -> Column:

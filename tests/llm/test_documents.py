@@ -104,7 +104,10 @@ def test_every_licence_rule_fires_on_its_own_mention(spark, documents):
 def test_licence_mentions_without_the_usual_words(spark, documents):
     mentions = {"Released under MIT.": "mit", "MIT Expat License": "mit", "https://opensource.org/licenses/MIT": "mit",
                 "https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0", "http://creativecommons.org/licenses/by/4.0/": "cc-attribution",
-                "https://creativecommons.org/publicdomain/zero/1.0/": "cc0"}
+                "https://creativecommons.org/publicdomain/zero/1.0/": "cc0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
+                "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "GPLv3": "gpl-3.0", "LGPL": "lgpl",
+                "Permission is hereby granted, free of charge, to": "mit", "Redistribution and use in source and binary forms, with": "bsd",
+                "published by MIT Press": ""}
     found = {r.doc_id: r.labels for r in licenses.summary(licenses.scan(documents(list(enumerate(mentions))))).collect()}
     assert [found[n] for n in range(len(mentions))] == list(mentions.values())
 

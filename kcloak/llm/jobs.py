@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcloak.llm import byte_bpe, licenses, minhash, packing, quality, records, simhash, substrings, warc
+from kcloak.llm import byte_bpe, exact, licenses, minhash, packing, quality, records, simhash, substrings, warc
 from kcloak.llm.neighbours import beside_next
 from kcloak.plans.workspace import fresh_folder
 from kcloak.sources.tables import read_table
@@ -116,6 +116,11 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all equal texts (the largest id) and the size of its group."""
+    return exact.find_copies(read_table(spark, data_dir, "documents"), keep="largest")
+
+
 def quality_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> list[float]:
     """Bucket weights of the quality rules, learnt from the documents labelled as good."""
     good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")

@@ -13,11 +13,12 @@ in every copy of those 50 bytes.  These anchors come first:
 2.  Each other document lists its anchors; those that no other document has are
     done with, which is nearly all of an ordinary text.
 3.  Around each remaining anchor, the document hands over the bytes of all its
-    50-byte strings that have this anchor.  Equal stretches are one, with the
-    smallest id that holds them; every other holder loses the whole stretch.
-4.  Different stretches around the same anchor are sorted into one suffix
-    array (the anchor counts as a single symbol there).  Equal strings of 50
-    bytes are neighbours in it, and all but those of the smallest id go.
+    50-byte strings that have this anchor.  Each stretch is cut down to what it
+    has in common with another.  Equal stretches are one, with the smallest id
+    that holds them; every other holder loses the whole stretch.
+4.  Stretches around the same anchor that still differ are sorted into one
+    suffix array (the anchor counts as a single symbol there).  Equal strings of
+    50 bytes are neighbours in it, and all but those of the smallest id go.
 5.  Anchors of very many texts, as at the edge of a common line, would bring
     too many different stretches together.  Their stretches are handed over as
     single 50-byte strings, dealt by the string instead of the anchor.
@@ -49,8 +50,11 @@ LENGTH = 50
 ANCHOR = 24
 _SPAN = LENGTH - ANCHOR + 1  # places of an anchor in a string, and symbols of a string with its anchor as one
 _NO_ID = (1 << 63) - 1
-# Bytes of an anchor's hash.  Anchors that share one by chance are told apart later, by their bytes.
+# Bytes of an anchor's hash that documents ask by.  Anchors that share them by chance are told apart later, by their own bytes.
 _HASH_BYTES = 6
+# A document is told these bytes of its shared anchors; if another of its anchors has them too, that one is compared in vain.
+_ANSWER_BYTES = 4
+_NOTHING = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 # An anchor is common if it occurs this often in one of so many texts.  Of those, each partition allows for so many:
 # what an anchor beyond that number brings together is a small part of a partition.
@@ -81,7 +85,7 @@ def _anchor_hashes(raw: np.ndarray) -> np.ndarray:
         sums = np.r_[np.uint64(0), np.cumsum(_BYTE[part] * _UP[: len(part)])]
         x = (sums[ANCHOR:] - sums[:-ANCHOR]) * _DOWN[: len(part) - ANCHOR + 1]
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        found.append((x ^ (x >> np.uint64(32)))[: _STRETCH - ANCHOR] >> np.uint64(64 - 8 * _HASH_BYTES))
+        found.append((x ^ (x >> np.uint64(32)))[: _STRETCH - ANCHOR])
     return np.concatenate(found)
 
 
@@ -148,7 +152,7 @@ def _from_planes(packed: pa.Scalar, width: int, kind: type) -> np.ndarray:
     return whole.view(kind).ravel()
 
 
-def _packed(key: np.ndarray, doc: np.ndarray, slot: np.ndarray, known: bool) -> Iterator[pa.RecordBatch]:
+def _packed(key: np.ndarray, doc: np.ndarray, slot: np.ndarray, known: bool, width: int = _HASH_BYTES) -> Iterator[pa.RecordBatch]:
     """One row for each slot."""
     order = np.lexsort((doc, slot))
     key, doc, slot = key[order], doc[order], slot[order]
@@ -156,34 +160,35 @@ def _packed(key: np.ndarray, doc: np.ndarray, slot: np.ndarray, known: bool) ->
     last = np.r_[first[1:], len(slot)].astype(np.int64)
     yield pa.RecordBatch.from_pydict({
         "slot": pa.array(slot[first], pa.int32()), "known": pa.array([known] * len(first), pa.bool_()),
-        "anchors": pa.array([_planes(key[a:b], _HASH_BYTES) for a, b in zip(first, last)], pa.binary()),
+        "anchors": pa.array([_planes(key[a:b], width) for a, b in zip(first, last)], pa.binary()),
         "docs": pa.array([_planes(doc[a:b], 8) for a, b in zip(first, last)], pa.binary())})
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the anchors that other documents have too."""
-    asked = []
+def _shared_anchors(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    """Anchors that several documents have, packed by slots of documents."""
+    asked, told = [_NOTHING], [_NOTHING]
     for batch in batches:
         for known, key, doc in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-            key, doc = _from_planes(key, _HASH_BYTES, np.uint64), _from_planes(doc, 8, np.int64)
-            if known:
-                yield _by_document(key, doc)
-            else:
-                asked.append((key, doc))
-    if asked:
-        key, doc = (np.concatenate(x) for x in zip(*asked))
-        order = np.lexsort((doc, key))
-        key, doc = key[order], doc[order]
-        shared = _shared(key, doc)[1]
-        yield _by_document(key[shared], doc[shared])
+            (told if known else asked).append((_from_planes(key, _HASH_BYTES, np.uint64), _from_planes(doc, 8, np.int64)))
+    key, doc = (np.concatenate(x) for x in zip(*asked))
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    shared = _shared(key, doc)[1]
+    key, doc = (np.concatenate(x) for x in zip((key[shared], doc[shared]), *told))
+    yield from _packed(key, doc, (doc % slots).astype(np.int32), True, _ANSWER_BYTES)
 
 
-def _by_document(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a slot, with the low bytes of its shared anchors."""
+    held = [_NOTHING]
+    for batch in batches:
+        held += [(_from_planes(key, _ANSWER_BYTES, np.uint64), _from_planes(doc, 8, np.int64)) for key, doc in zip(batch.column(2), batch.column(3))]
+    key, doc = (np.concatenate(x) for x in zip(*held))
     order = np.argsort(doc, kind="stable")
-    key, doc = key[order], doc[order]
+    key, doc = key[order].astype(np.uint32), doc[order]
     first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
     last = np.r_[first[1:], len(doc)].astype(np.int64)
-    return pa.RecordBatch.from_pydict({
+    yield pa.RecordBatch.from_pydict({
         "doc": pa.array(doc[first], pa.int64()), "anchors": pa.array([key[a:b].tobytes() for a, b in zip(first, last)], pa.binary())})
 
 
@@ -204,25 +209,18 @@ def common_anchors(texts: DataFrame, parts: int) -> np.ndarray:
     return np.array([r.anchor for r in found], np.int64).view(np.uint64)
 
 
-def _one_by_one(every: np.ndarray, key: np.ndarray, first: np.ndarray, last: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs with those of common anchors split into single strings, which have a hash of their own as key.
-
-    Returns keys, first and last starts, and which runs are such strings.
-    """
+def _one_by_one(key: np.ndarray, first: np.ndarray, last: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First and last starts of runs, with those of common anchors split into single strings, and which are such strings."""
     split = np.isin(key, common)
     sizes = np.where(split, last - first + 1, 1)
     run = np.repeat(np.arange(len(key)), sizes)
     start = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     split = split[run]
-    key, last = key[run], np.where(split, start, last[run])
-    at = start[split]
-    # These three 24-byte strings cover all 50 bytes.
-    key[split] = every[at] + every[at + ANCHOR] * np.uint64(_BASE) + every[at + LENGTH - ANCHOR] * np.uint64(0xD6E8FEB86659FD93)
-    return key, start, last, split
+    return start, np.where(split, start, last[run]), split
 
 
-_STRETCHES = "anchor long, doc long, content long, start int, length int, bytes binary, place int"
-_SPANS = "doc long, content long, start int, length int"
+_STRETCHES = "doc long, content int, start int, length int, bytes binary, place int"
+_SPANS = "doc long, content int, start int, length int"
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -235,46 +233,47 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 def _stretches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Bytes around each shared anchor; copies of a stretch within a batch are settled here, without bytes.
 
+    ``place`` is where the anchor stands in them, or -1 for a single string of 50 bytes.
     ``length`` exceeds that of the bytes where a single string follows itself at once, as in a line of dashes.
     """
     for batch in batches:
         rows, seen = [], {}
-        content, shared, copied = (batch.column(c).to_pylist() for c in (2, 3, 4))
+        content, whole_text, shared, copied = (batch.column(c).to_pylist() for c in (2, 3, 4, 5))
         texts = list(_texts(batch))
         for n in sorted(range(len(texts)), key=lambda n: texts[n][0]):
             doc, raw = texts[n]
-            if content[n] in copied[n]:
+            if whole_text[n] in copied[n]:
                 if len(raw) >= LENGTH:
-                    rows.append((doc, doc, content[n], 0, len(raw), None, 0))
+                    rows.append((doc, content[n], 0, len(raw), None, 0))
                 continue
             if not shared[n]:
                 continue
             every, key, first, last = anchors(raw)
-            mine = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in shared[n]]))
-            picked = np.isin(key, mine, kind="sort")
+            mine = np.concatenate([np.frombuffer(s, np.uint32) for s in shared[n]])
+            picked = np.isin(key.astype(np.uint32), mine, kind="sort")
             if not picked.any():
                 continue
-            key, first, last, split = _one_by_one(every, key[picked], first[picked], last[picked], common)
-            place = last - first + np.lib.stride_tricks.sliding_window_view(every, _SPAN)[last].argmin(axis=1)
+            first, last, split = _one_by_one(key[picked], first[picked], last[picked], common)
+            place = np.where(split, -1, last - first + np.lib.stride_tricks.sliding_window_view(every, _SPAN)[last].argmin(axis=1))
             whole, begin, end, latest = raw.tobytes(), 0, 0, {}
-            for k, a, b, at, string in zip(key.view(np.int64).tolist(), first.tolist(), (last + LENGTH).tolist(), place.tolist(), split.tolist()):
+            for a, b, at in zip(first.tolist(), (last + LENGTH).tolist(), place.tolist()):
                 piece = whole[a:b]
                 if seen.setdefault(piece, doc) == doc:
-                    row = latest.get(piece) if string else None
-                    if row is not None and a <= rows[row][3] + rows[row][4]:
-                        rows[row] = (*rows[row][:4], b - rows[row][3], piece, at)
+                    row = latest.get(piece) if at < 0 else None
+                    if row is not None and a <= rows[row][2] + rows[row][3]:
+                        rows[row] = (*rows[row][:3], b - rows[row][2], piece, at)
                         continue
-                    if string:
+                    if at < 0:
                         latest[piece] = len(rows)
-                    rows.append((k, doc, content[n], a, b - a, piece, at))
+                    rows.append((doc, content[n], a, b - a, piece, at))
                 elif a <= end:
                     end = b
                 else:
                     if end:
-                        rows.append((doc, doc, content[n], begin, end - begin, None, 0))
+                        rows.append((doc, content[n], begin, end - begin, None, 0))
                     begin, end = a, b
             if end:
-                rows.append((doc, doc, content[n], begin, end - begin, None, 0))
+                rows.append((doc, content[n], begin, end - begin, None, 0))
         yield _batch(rows, _STRETCHES)
 
 
@@ -283,24 +282,18 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gc.disable()  # millions of small tuples, none in a cycle
     asked = defaultdict(lambda: defaultdict(list))
     for batch in batches:
-        settled = pa.compute.is_null(batch.column(5))
+        settled = pa.compute.is_null(batch.column(4))
         yield batch.filter(settled).select(["doc", "content", "start", "length"])
-        for k, doc, content, start, length, piece, place in zip(*(c.to_pylist() for c in batch.filter(pa.compute.invert(settled)).columns)):
-            asked[k][piece, place].append((doc, content, start, length))
+        for doc, content, start, length, piece, place in zip(*(c.to_pylist() for c in batch.filter(pa.compute.invert(settled)).columns)):
+            asked[piece if place < 0 else piece[place : place + ANCHOR]][piece, place].append((doc, content, start, length))
     rows, once, plain = [], _Block(_SPAN), _Block(LENGTH)
     while asked:
-        stretches, owned = asked.popitem()[1], []
-        for (piece, place), holders in stretches.items():
-            if len(holders) == 1:
-                owned.append((piece, place, holders[0][0], holders))
-                continue
-            least = min(holders)[0]
-            rows += [h for h in holders if h[0] > least]
-            owned.append((piece, place, least, [h for h in holders if h[0] == least]))
+        anchor, stretches = asked.popitem()
+        owned = _owned([(piece, place, holders) for (piece, place), holders in stretches.items()], rows)
         if len(owned) > 1:
-            # An anchor can stand for one symbol if it is the same in all stretches and occurs once in each.
-            single = len({piece[at : at + ANCHOR] for piece, at, _, _ in owned}) == 1 and all(piece.find(a := piece[at : at + ANCHOR]) == at and piece.find(a, at + 1) < 0 for piece, at, _, _ in owned)
-            (once if single else plain).add(_halves_shared(owned) if single else owned, single)
+            # An anchor can stand for one symbol if it occurs once in each stretch.
+            single = all(piece.find(anchor) == at and piece.find(anchor, at + 1) < 0 for piece, at, _, _ in owned)
+            (once if single else plain).add(_cores(owned, rows) if single else owned, single)
         for block in (once, plain):
             if block.size > _BLOCK:
                 rows += block.spans()
@@ -311,16 +304,57 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _batch(rows + once.spans() + plain.spans(), _SPANS)
 
 
-def _halves_shared(owned: list[tuple]) -> list[tuple]:
-    """Stretches that can have 50 bytes in common with another: those need half of the rest on one side of the anchor."""
-    half = (LENGTH - ANCHOR) // 2
-    sides = [{(0, piece[at - half : at]) if at >= half else None, (1, piece[at + ANCHOR : at + ANCHOR + half]) if len(piece) >= at + ANCHOR + half else None}
-             - {None} for piece, at, _, _ in owned]
-    count = defaultdict(int)
-    for found in sides:
-        for side in found:
-            count[side] += 1
-    return [o for o, found in zip(owned, sides) if any(count[side] > 1 for side in found)]
+def _owned(stretches: list[tuple], rows: list[tuple]) -> list[tuple]:
+    """Different stretches with their smallest id and its spans; the spans of all other ids are lost and go to ``rows``."""
+    owned = []
+    for piece, place, holders in stretches:
+        least = holders[0][0]
+        if len(holders) > 1:
+            least = min(holders)[0]
+            rows += [h for h in holders if h[0] > least]
+            holders = [h for h in holders if h[0] == least]
+        owned.append((piece, place, least, holders))
+    return owned
+
+
+def _alike(a: bytes, b: bytes, order: str) -> int:
+    """Equal bytes at the start (``big``) or the end (``little``) of both."""
+    size = min(len(a), len(b))
+    if order == "big":
+        a, b = a[:size], b[:size]
+    else:
+        a, b = a[len(a) - size :], b[len(b) - size :]
+    return size - (((int.from_bytes(a, order) ^ int.from_bytes(b, order)).bit_length() + 7) >> 3)
+
+
+def _most_alike(sides: list[bytes], order: str) -> list[int]:
+    """For each side, the most bytes it has in common with another; neighbours in sorted order tell."""
+    if len(sides) == 2:
+        return [_alike(*sides, order)] * 2
+    ranked = sorted(range(len(sides)), key=sides.__getitem__ if order == "big" else lambda n: sides[n][::-1])
+    found = [0] * len(sides)
+    for a, b in zip(ranked, ranked[1:]):
+        same = _alike(sides[a], sides[b], order)
+        found[a], found[b] = max(found[a], same), max(found[b], same)
+    return found
+
+
+def _cores(owned: list[tuple], rows: list[tuple]) -> list[tuple]:
+    """Stretches cut down to what they have in common with others around their anchor.
+
+    Stretches that only differ at their ends become equal by this and are settled as one; the rest is cut again.
+    """
+    while len(owned) > 1:
+        left = _most_alike([piece[:at] for piece, at, _, _ in owned], "little")
+        right = _most_alike([piece[at + ANCHOR :] for piece, at, _, _ in owned], "big")
+        cores = defaultdict(list)
+        for (piece, at, _, holders), a, b in zip(owned, left, right):
+            if a + ANCHOR + b >= LENGTH:
+                cores[piece[at - a : at + ANCHOR + b], a] += [(doc, content, start + at - a, a + ANCHOR + b) for doc, content, start, _ in holders]
+        before, owned = len(owned), _owned([(piece, at, holders) for (piece, at), holders in cores.items()], rows)
+        if len(owned) == before:
+            break
+    return owned
 
 
 class _Block:
@@ -377,6 +411,12 @@ def _document(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc")
 
 
+def _group() -> Column:
+    """What stretches are dealt by: their anchor, the single string, or the document of what is settled."""
+    anchor = F.substring("bytes", F.col("place") + 1, F.lit(ANCHOR))
+    return F.when(F.col("bytes").isNull(), F.xxhash64("doc")).otherwise(F.xxhash64(F.when(F.col("place") < 0, F.col("bytes")).otherwise(anchor)))
+
+
 def _copies(texts: DataFrame) -> DataFrame:
     """``doc`` and ``copied``, a hash of its text, for texts that a document with a smaller id has as a whole."""
     known = texts.select("doc", F.xxhash64("text").alias("copied"), F.crc32(F.col("text").cast("binary")).alias("check"))
@@ -385,18 +425,19 @@ def _copies(texts: DataFrame) -> DataFrame:
 
 
 def stretches(texts: DataFrame, copies: DataFrame, parts: int) -> DataFrame:
-    """What documents have around the anchors that they share, to be compared among equal values of ``anchor``."""
+    """What documents have around the anchors that they share, to be compared within each group (see :func:`_group`)."""
     common = common_anchors(texts, parts)
     # By document alone, so that this join too can read the exchange of the texts.
     held = copies.groupBy(F.col("doc").alias("holder")).agg(F.collect_set("copied").alias("copied"))
     others = texts.join(held, (F.col("doc") == F.col("holder")) & F.array_contains("copied", F.xxhash64("text")), "left_anti")
     shared = others.mapInArrow(lambda batches: _own_anchors(batches, 4 * parts), "slot int, known boolean, anchors binary, docs binary") \
-        .repartition(parts, "slot").mapInArrow(_shared_anchors, "doc long, anchors binary") \
+        .repartition(parts, "slot").mapInArrow(lambda batches: _shared_anchors(batches, parts), "slot int, known boolean, anchors binary, docs binary") \
+        .repartition(parts, "slot").mapInArrow(_by_document, "doc long, anchors binary") \
         .withColumn("copied", F.lit(None).cast("long")).unionByName(copies, allowMissingColumns=True) \
         .groupBy("doc").agg(F.collect_list("anchors").alias("shared"), F.collect_set("copied").alias("copied")) \
         .withColumnRenamed("doc", "holder")
     return texts.join(shared, F.col("doc") == F.col("holder")) \
-        .select("doc", "text", F.xxhash64("text").alias("content"), "shared", "copied") \
+        .select("doc", "text", F.hash("text").alias("content"), F.xxhash64("text").alias("whole"), "shared", "copied") \
         .mapInArrow(lambda batches: _stretches(batches, common), _STRETCHES)
 
 
@@ -414,10 +455,10 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = materialize(_copies(texts))
     spans = stretches(texts, copies, parts) \
-        .repartition(parts, "anchor").mapInArrow(_repeats, _SPANS) \
+        .repartition(parts, _group()).mapInArrow(_repeats, _SPANS) \
         .groupBy("doc").agg(F.collect_list(F.struct("content", "start", "length")).alias("repeats")).withColumnRenamed("doc", "loser")
     found = whole.join(spans, F.col("doc") == F.col("loser"), "left").drop("loser")
-    return found.withColumn("repeats", F.filter("repeats", lambda r: r["content"] == F.xxhash64("text")))
+    return found.withColumn("repeats", F.filter("repeats", lambda r: r["content"] == F.hash("text")))
 
 
 def id_of(docs: DataFrame, id_col: str = "doc_id") -> Column:

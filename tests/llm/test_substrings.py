@@ -65,6 +65,18 @@ def test_empty_table(spark, documents):
     assert substrings.remove_repeats(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_overlapping_cores_around_one_anchor(spark, documents):
+    draw = random.Random(9)
+
+    def noise(size):
+        return "".join(draw.choices("abcdefghijklmnop ", k=size))
+
+    middle, left, right = noise(30), [noise(40) for _ in range(3)], [noise(40) for _ in range(3)]
+    # Texts share the middle with ever other parts of the sides, so that no two stretches need be equal.
+    rows = [(n, noise(20) + draw.choice(left)[draw.randint(0, 39):] + middle + draw.choice(right)[:draw.randint(1, 40)] + noise(20)) for n in range(150)]
+    assert in_order(found(documents(rows).repartition(4))) == in_order(expected(rows))
+
+
 def test_common_line_is_dealt_to_many_tasks(spark, documents):
     draw = random.Random(8)
 
@@ -78,7 +90,7 @@ def test_common_line_is_dealt_to_many_tasks(spark, documents):
     df = documents(rows)
     texts = df.select(F.col("doc_id").alias("doc"), "text")
     dealt = substrings.stretches(texts, substrings._copies(texts), 8).filter("bytes is not null")
-    assert dealt.groupBy("anchor").count().agg(F.max("count")).first()[0] < 1.5 * substrings._COMMON * substrings._SAMPLE
+    assert dealt.groupBy(substrings._group()).count().agg(F.max("count")).first()[0] < 1.5 * substrings._COMMON * substrings._SAMPLE
 
     least = {}
     for doc, text in rows:

@@ -201,32 +201,39 @@ class SearchSpace:
             out = out.join(side, F.col(q) == F.col(f"__n{i}"), "left")
         return out
 
-    def _at_step(self, step: int, *keep: str) -> DataFrame:
+    def _at_step(self, step: int, *keep: str, tuples: DataFrame | None = None) -> DataFrame:
         """Complete tuples with their labels under the cut after ``step``, the ``keep`` columns and the weight."""
-        base = self.compressed.filter(complete(self.qids + [self.sensitive_name]))
+        base = (self.compressed if tuples is None else tuples).filter(complete(self.qids + [self.sensitive_name]))
         out = self._relabelled(base, lambda path, spec: label_at_step(path, spec, F.lit(int(step))))
         return out.select(*[F.col(f"__l{i}").alias(q) for i, q in enumerate(self.qids)], *keep, "w")
 
     # ---- k probes ----------------------------------------------------
     def k_at_steps(self, steps: Sequence[int]) -> dict[int, int | None]:
-        """k under the cut after each given step (0 = all top nodes), in one job.
-
-        Every cut refines the ones before it.  The tuples are therefore recoded and collapsed once, to the last
-        of these cuts, and only the classes found there are carried back to the earlier ones.
-        """
+        """k under the cut after each given step (0 = all top nodes), in one job."""
         want = sorted({int(s) for s in steps} - set(self._k))
         if want:
-            classes = compress(self._at_step(want[-1]), self.qids, weight="w", out="w")
-            back = self._relabelled(classes, lambda path, spec: F.array(*[label_at_step(path, spec, F.lit(s)) for s in want]))
-            # A class labelled with a top node has that label under every earlier cut too.
-            at = back.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(want) - 1))).alias("__at")).select(
-                "__at", *[F.coalesce(F.get(f"__l{i}", F.col("__at")), F.col(q)).alias(q) for i, q in enumerate(self.qids)], "w")
-            sizes = at.groupBy("__at", *self.qids).agg(F.sum("w").alias("size"))
-            got = {r["__at"]: r["k"] for r in sizes.groupBy("__at").agg(F.min("size").alias("k")).collect()}
+            got = {r["at"]: r["k"] for r in self._measured(want).collect()}
             for n, s in enumerate(want):
                 self._k[s] = int(got[n]) if got.get(n) is not None else None
         return {int(s): self._k[int(s)] for s in steps}
 
+    def _measured(self, steps: Sequence[int]) -> DataFrame:
+        """at (position in ``steps``), k.
+
+        Every cut refines the ones before it.  The tuples are therefore recoded and collapsed once, to the last
+        of these cuts, and only the classes found there are carried back to the earlier ones.
+        """
+        classes = compress(self._at_step(steps[-1]), self.qids, weight="w", out="w")
+        sizes = self._carried_back(classes, steps, "w").groupBy("at", *self.qids).agg(F.sum("w").alias("size"))
+        return sizes.groupBy("at").agg(F.min("size").alias("k"))
+
+    def _carried_back(self, classes: DataFrame, steps: Sequence[int], *keep: str) -> DataFrame:
+        """Classes of the last of ``steps``, once for each of these steps, under the labels that they have there."""
+        back = self._relabelled(classes, lambda path, spec: F.array(*[label_at_step(path, spec, F.lit(s)) for s in steps]))
+        # A class labelled with a top node has that label under every earlier cut too.
+        return back.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(steps) - 1))).alias("at")).select(
+            "at", *[F.coalesce(F.get(f"__l{i}", F.col("at")), F.col(q)).alias(q) for i, q in enumerate(self.qids)], *keep)
+
     def k_at(self, step: int) -> int | None:
         return self.k_at_steps([step])[step]
 
@@ -236,7 +243,7 @@ class SearchSpace:
             raise ValueError("target k must be at least 1")
         k0 = self.initial_k
         if k0 is None or k0 < target_k:
-            raise InfeasibleError(f"complete rows ({k0 or 0}) are fewer than k = {target_k}")
+            raise InfeasibleError(f"k is {k0 or 0} even under the most general labels, below {target_k}")
         outcome = SearchOutcome(target_k, k0)
         if k0 == target_k:
             return outcome

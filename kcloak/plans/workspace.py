@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +39,29 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
 def input_key(data_dir: str) -> str:
     """A short stable name for an input folder, so progress of one input is never reused for another."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def current_report(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The report of the newest version published in ``folder``, with the ``location`` of its release; None before the first."""
+    try:
+        reports = spark.read.option("basePath", f"{folder}/reports").parquet(f"{folder}/reports")
+    except AnalysisException:
+        return None
+    newest = reports.agg(F.max("version")).first()[0]
+    return reports.filter(F.col("version") == newest)
+
+
+def publish(spark: SparkSession, folder: str, release: DataFrame, report) -> DataFrame:
+    """Write ``release`` as the next version in ``folder`` and return it read back.
+
+    ``report`` makes the report from the written release.  It is written last and names the release's
+    location, so a version counts only once it is whole: a run that stops half-way leaves the version
+    before it in place, and a rerun replaces that version, never adding to it.  Nothing is deleted.
+    """
+    location = f"{folder}/releases/{uuid.uuid4().hex}"
+    release.write.parquet(location)
+    written = spark.read.parquet(location)
+    before = current_report(spark, folder)
+    version = 0 if before is None else before.first()["version"] + 1
+    report(written).withColumn("location", F.lit(location)).coalesce(1).write.parquet(f"{folder}/reports/version={version}")
+    return written

@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kcloak.functions.joins import StoredTable
 from kcloak.operators.measure import complete, compress
 from kcloak.operators.recode import identity_labels, recode
 from kcloak.operators.search import SearchOutcome, SearchSpace
@@ -34,7 +33,7 @@ class PeopleSpace(SearchSpace):
             raise ValueError("the sensitive column cannot be a quasi-identifier here")
         rows = df.select(*qids, sensitive, F.struct(person).alias("person"))
         raw = compress(rows, [*qids, sensitive, "person"], out="w")
-        nodes = recode(raw, StoredTable(identity_labels(edges)), qids)
+        nodes = recode(raw, identity_labels(edges), qids)
         self.records = compress(nodes, [*qids, sensitive, "person"], weight="w", out="w").persist(StorageLevel.MEMORY_AND_DISK)
         super().__init__(self.records, edges, qids, sensitive, weight="w")
         self._people = self.records.filter(complete([*qids, sensitive])).select("person").distinct().count()

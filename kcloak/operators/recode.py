@@ -7,8 +7,8 @@ null label.  Interior labels are valid values.
 
 All recoding is global: a label table maps every node of a tree to the label
 it publishes under, and the data is joined to that table once per
-quasi-identifier.  Label tables have one row per hierarchy node, so they are
-broadcast (after a row count check) and the data never shuffles for a lookup.
+quasi-identifier.  Label tables have one row per hierarchy node and are read
+from stored files, whose size tells Spark whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def label_at_step(path, spec, step):
 
 def recode(
     df: DataFrame,
-    labels: StoredTable,
+    labels: StoredTable | DataFrame,
     columns: Sequence[str],
     attribute_of: Mapping[str, str] | None = None,
     trim: bool = True,
@@ -110,7 +110,7 @@ def recode(
 ) -> DataFrame:
     """Replace each column in ``columns`` by its label from ``labels``.
 
-    ``labels`` holds (attribute, node, label).  Each column is matched against
+    ``labels`` holds (attribute, node, label); store it first if it takes more than a projection to make.  Each column is matched against
     its attribute's rows (``attribute_of`` maps column to attribute, default
     the same name) after control-trimming (``trim``).  Unmatched and null
     values get a null label.  With ``suffix`` the label goes to a new column
@@ -120,7 +120,8 @@ def recode(
     # Every column joins the same table on one composite key (attribute, unit
     # separator, node), so the planner builds and broadcasts it once and
     # reuses it for all the lookups.
-    table = labels.df.select(F.concat("attribute", F.lit(_SEP), "node").alias("key"), "label")
+    labels = labels.df if isinstance(labels, StoredTable) else labels
+    table = labels.select(F.concat("attribute", F.lit(_SEP), "node").alias("key"), "label")
     out = df
     for i, c in enumerate(columns):
         attr = attribute_of.get(c, c)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kcloak.functions.joins import StoredTable
@@ -55,11 +55,22 @@ def unpivot_nodes(
     )
 
 
+def _split() -> Column:
+    """The weighted entropy of ``kids`` (ordinal, cn, ce), added in their order, for a node of ``n`` rows."""
+    kids = F.coalesce("kids", F.array().cast("array<struct<ordinal:int,cn:bigint,ce:double>>"))
+    return F.aggregate(kids, F.lit(0.0).cast("double"), lambda acc, k: acc + (k["cn"] / F.col("n")) * k["ce"]) + F.lit(0.0)
+
+
+def _snapped(gain: Column) -> Column:
+    return F.when(F.abs(gain) < F.lit(GAIN_EPSILON), F.lit(0.0)).otherwise(gain)
+
+
 class CandidateCounts:
     """n(v, s) for every node and class, plus the derived counts and measures.
 
     Built from a table of matched nodes (see :func:`unpivot_nodes`); the one
-    wide aggregation runs once and its small result is cached.
+    wide aggregation runs once and its small result is stored.  Everything else
+    is a plan over that result and the tree, both of which have a row per node.
     """
 
     def __init__(
@@ -70,22 +81,17 @@ class CandidateCounts:
         attribute_of = dict(attribute_of or {})
         self.attributes = [attribute_of.get(q, q) for q in qids]
         self.tree = edges.filter(F.col("attribute").isin(self.attributes))
-        paths = StoredTable(self.tree.filter(F.col("depth") > 0).select("attribute", "node", "path"))
+        paths = self.tree.filter(F.col("depth") > 0).select("attribute", "node", "path")
         per_value = unpivot_nodes(nodes, qids, sensitive, weight, attribute_of).groupBy(
             "attribute", "node", "class"
         ).agg(F.sum("w").alias("n"))
-        rolled = per_value.join(paths.df, ["attribute", "node"]).select(
+        rolled = per_value.join(paths, ["attribute", "node"]).select(
             "attribute", F.explode("path").alias("node"), "class", "n"
         )
         self._node_class = StoredTable(rolled.groupBy("attribute", "node", "class").agg(
             F.sum("n").cast("long").alias("n")
         )).df
         self._classes = self._node_class.select("class").distinct()
-        # Per-node tables derived once and kept local; every measure reads them.
-        self._support: DataFrame | None = None
-        self._entropy: DataFrame | None = None
-        self._child_support: DataFrame | None = None
-        self._interior_nodes: DataFrame | None = None
 
     # ---- counts -------------------------------------------------------
     def node_class_counts(self) -> DataFrame:
@@ -94,12 +100,9 @@ class CandidateCounts:
 
     def node_support(self) -> DataFrame:
         """attribute, node, n for every node of the trees (0 when none)."""
-        if self._support is None:
-            sums = self._node_class.groupBy("attribute", "node").agg(F.sum("n").alias("n"))
-            self._support = StoredTable(self.tree.select("attribute", "node").join(sums, ["attribute", "node"], "left").select(
-                "attribute", "node", F.coalesce("n", F.lit(0)).cast("long").alias("n")
-            )).df
-        return self._support
+        sums = self._node_class.groupBy("attribute", "node").agg(F.sum("n").alias("n"))
+        return self.tree.select("attribute", "node").join(sums, ["attribute", "node"], "left").select(
+            "attribute", "node", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
     def _children(self) -> DataFrame:
         return self.tree.filter(F.col("parent").isNotNull()).select(
@@ -108,12 +111,9 @@ class CandidateCounts:
 
     def child_support(self) -> DataFrame:
         """attribute, node, child, n = n(child) for every interior node's children."""
-        if self._child_support is None:
-            sup = self.node_support().select("attribute", F.col("node").alias("child"), "n")
-            self._child_support = StoredTable(self._children().join(sup, ["attribute", "child"], "left").select(
-                "attribute", "node", "child", F.coalesce("n", F.lit(0)).cast("long").alias("n")
-            )).df
-        return self._child_support
+        sup = self.node_support().select("attribute", F.col("node").alias("child"), "n")
+        return self._children().join(sup, ["attribute", "child"], "left").select(
+            "attribute", "node", "child", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
     def child_class_counts(self) -> DataFrame:
         """attribute, node, child, class, n = n(child, class), zeros included for every class present."""
@@ -137,11 +137,6 @@ class CandidateCounts:
     # ---- measures -----------------------------------------------------
     def node_entropy(self) -> DataFrame:
         """attribute, node, n, entropy = -sum p log2 p over the node's classes; nodes with n > 0."""
-        if self._entropy is None:
-            self._entropy = StoredTable(self._node_entropy()).df
-        return self._entropy
-
-    def _node_entropy(self) -> DataFrame:
         g = self.node_class_counts().groupBy("attribute", "node").agg(
             F.sum("n").alias("n"), F.array_sort(F.collect_list("n")).alias("counts")
         )
@@ -152,11 +147,8 @@ class CandidateCounts:
         return g.select("attribute", "node", F.col("n").cast("long").alias("n"), (ent + F.lit(0.0)).alias("entropy"))
 
     def _interior(self) -> DataFrame:
-        if self._interior_nodes is None:
-            sup = self.node_support()
-            interior = self.tree.filter(F.col("n_children") > 0).select("attribute", "node")
-            self._interior_nodes = StoredTable(interior.join(sup, ["attribute", "node"]).filter(F.col("n") > 0)).df
-        return self._interior_nodes
+        interior = self.tree.filter(F.col("n_children") > 0).select("attribute", "node")
+        return interior.join(self.node_support(), ["attribute", "node"]).filter(F.col("n") > 0)
 
     def split_entropy(self) -> DataFrame:
         """attribute, node, split_entropy = sum over non-empty children n(c)/n(v) * I(c)."""
@@ -166,12 +158,7 @@ class CandidateCounts:
             F.array_sort(F.collect_list(F.struct("ordinal", "cn", "ce"))).alias("kids")
         )
         v = self._interior().join(per, ["attribute", "node"], "left")
-        split = F.aggregate(
-            F.coalesce("kids", F.array().cast("array<struct<ordinal:int,cn:bigint,ce:double>>")),
-            F.lit(0.0).cast("double"),
-            lambda acc, k: acc + (k["cn"] / F.col("n")) * k["ce"],
-        )
-        return v.select("attribute", "node", (split + F.lit(0.0)).alias("split_entropy"))
+        return v.select("attribute", "node", _split().alias("split_entropy"))
 
     def information_gain(self) -> DataFrame:
         """attribute, node, gain = I(v) - split_entropy(v), |gain| < 1e-12 snapped to 0."""
@@ -181,7 +168,7 @@ class CandidateCounts:
         )
         return raw.select(
             "attribute", "node",
-            F.when(F.abs("g") < F.lit(GAIN_EPSILON), F.lit(0.0)).otherwise(F.col("g")).alias("gain"),
+            _snapped(F.col("g")).alias("gain"),
         )
 
     def anonymity_loss(self) -> DataFrame:
@@ -198,6 +185,14 @@ class CandidateCounts:
 
         score = gain when loss is 0, otherwise gain / loss.
         """
-        j = self.information_gain().join(self.anonymity_loss().drop("n"), ["attribute", "node"])
+        # One pass over the nodes: each is measured, then handed to its parent.
+        place = self.tree.select("attribute", "node", "parent", "ordinal", "n_children")
+        nodes = place.join(self.node_entropy(), ["attribute", "node"])
+        kids = nodes.filter(F.col("parent").isNotNull()).groupBy("attribute", F.col("parent").alias("node")).agg(
+            F.array_sort(F.collect_list(F.struct("ordinal", F.col("n").alias("cn"), F.col("entropy").alias("ce")))).alias("kids"), F.min("n").alias("m"))
+        j = nodes.filter(F.col("n_children") > 0).join(kids, ["attribute", "node"], "left")
+        gain = _snapped(F.col("entropy") - _split())
+        loss = (F.col("n") - F.coalesce("m", F.lit(0))).cast("long")
+        scored = j.select("attribute", "node", gain.alias("gain"), loss.alias("loss"))
         score = F.when(F.col("loss") == 0, F.col("gain")).otherwise(F.col("gain") / F.col("loss"))
-        return j.select("attribute", "node", "gain", "loss", score.cast("double").alias("score"))
+        return scored.select("attribute", "node", "gain", "loss", score.cast("double").alias("score"))

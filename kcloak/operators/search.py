@@ -30,6 +30,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -106,20 +108,19 @@ def specialize(cut: list[tuple[str, str]], children: Mapping, attribute: str, no
 
 def greedy_order(scores: Mapping[tuple[str, str], float], roots, children, attributes: Sequence[str]) -> list[Step]:
     """The full greedy order: best-scoring cut node first, ties to the later list position."""
-    cut = initial_cut(roots, attributes)
+    # Children are appended at the end and nobody else moves, so a node's place among the others is the order in which
+    # nodes came.  The heap gives the highest score, and of equal ones the latest.
+    arrived = count()
+    waiting = [(-scores[key], -next(arrived), key) for key in initial_cut(roots, attributes) if key in scores]
+    heapify(waiting)
     order: list[Step] = []
-    while True:
-        best = None
-        for pos, key in enumerate(cut):
-            if key in scores:
-                cand = (scores[key], pos)
-                if best is None or cand >= best[0]:
-                    best = (cand, key)
-        if best is None:
-            return order
-        (score, _), (a, v) = best
-        order.append(Step(len(order) + 1, a, v, score))
-        cut = specialize(cut, children, a, v)
+    while waiting:
+        score, _, key = heappop(waiting)
+        order.append(Step(len(order) + 1, *key, -score))
+        for child in children.get(key, []):
+            if (below := (key[0], child)) in scores:
+                heappush(waiting, (-scores[below], -next(arrived), below))
+    return order
 
 
 class SearchSpace:
@@ -145,7 +146,7 @@ class SearchSpace:
         self.attribute_of = {q: (attribute_of or {}).get(q, q) for q in self.qids}
         self.attributes = [self.attribute_of[q] for q in self.qids]
         self.edges = edges.filter(F.col("attribute").isin(self.attributes))
-        labels = StoredTable(identity_labels(self.edges))
+        labels = identity_labels(self.edges)
         # Collapse identical raw rows first (one hash aggregate with a map-side
         # phase), so trimming and lookups run once per distinct raw tuple.
         cols = [*self.qids, F.col(sensitive).alias(self.sensitive_name), *([weight] if weight else [])]
@@ -229,7 +230,7 @@ class SearchSpace:
 
     def _carried_back(self, classes: DataFrame, steps: Sequence[int], *keep: str) -> DataFrame:
         """Classes of the last of ``steps``, once for each of these steps, under the labels that they have there."""
-        back = self._relabelled(classes, lambda path, spec: F.array(*[label_at_step(path, spec, F.lit(s)) for s in steps]))
+        back = self._relabelled(classes, lambda path, spec: F.transform(F.lit(list(steps)), lambda step: label_at_step(path, spec, step)))
         # A class labelled with a top node has that label under every earlier cut too.
         return back.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(steps) - 1))).alias("at")).select(
             "at", *[F.coalesce(F.get(f"__l{i}", F.col("at")), F.col(q)).alias(q) for i, q in enumerate(self.qids)], *keep)

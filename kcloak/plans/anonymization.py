@@ -111,7 +111,7 @@ def feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- candidate statistics and scores ------------------------------------
 def census_counts(spark: SparkSession, data_dir: str) -> CandidateCounts:
     edges = standard_edges(spark, data_dir)
-    labels = StoredTable(identity_labels(edges))
+    labels = identity_labels(edges)
     nodes = recode(census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE), labels, CENSUS_QIDS)
     return CandidateCounts(nodes, edges, CENSUS_QIDS, SENSITIVE)
 

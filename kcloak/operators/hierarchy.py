@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kcloak.functions.joins import StoredTable
 
 
-NODE_JSON_SCHEMA = "struct<parent:string,leaves:array<string>>"
+# The label's own JSON type is kept, since only text can be a label.
+NODE_JSON_SCHEMA = "struct<parent:variant,leaves:array<string>>"
 TREES_JSON_SCHEMA = "map<string,string>"
 
 # Nesting levels parsed per pass before checking whether any node is left.
@@ -36,10 +37,26 @@ LEVELS_PER_PASS = 6
 EDGE_COLUMNS = ["attribute", "node", "parent", "ordinal", "depth", "path", "n_children"]
 
 
+# Text in single quotes is not JSON.
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 class HierarchyError(ValueError):
     """A hierarchy is missing, does not parse, or is not a tree."""
 
 
+def trees_of(body: Column | str) -> Column:
+    """Attribute name to tree (as JSON) of a document body; null unless it is one JSON object and nothing else.
+
+    The parser stops at the end of the first value and ignores what follows.  Put into a list and into an
+    object, a body with something after its first value breaks at least one of them.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{TREES_JSON_SCHEMA}>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"struct<body:{TREES_JSON_SCHEMA}>", _STRICT)
+    return F.when((F.size(listed) == 1) & named["body"].isNotNull(), F.get(listed, F.lit(0)))
+
+
 def flatten_documents(docs: DataFrame, id_col: str = "doc_id", body_col: str = "body") -> DataFrame:
     """Flatten JSON hierarchy documents into one row per node, at any depth.
 
@@ -49,7 +66,7 @@ def flatten_documents(docs: DataFrame, id_col: str = "doc_id", body_col: str = "
     :func:`document_status`.
     """
     trees = docs.select(
-        F.col(id_col).alias("doc_id"), F.from_json(F.col(body_col), TREES_JSON_SCHEMA).alias("trees")
+        F.col(id_col).alias("doc_id"), trees_of(body_col).alias("trees")
     )
     frontier = trees.select("doc_id", F.explode("trees").alias("attribute", "js")).select(
         "doc_id",
@@ -65,17 +82,18 @@ def flatten_documents(docs: DataFrame, id_col: str = "doc_id", body_col: str = "
         # Unroll a few levels per emptiness check: a level below the deepest
         # node is an empty, cheap projection, while every check is a job.
         for _ in range(LEVELS_PER_PASS):
-            parsed = frontier.withColumn("n", F.from_json("js", NODE_JSON_SCHEMA))
+            parsed = frontier.withColumn("n", F.from_json("js", NODE_JSON_SCHEMA, _STRICT)).withColumn(
+                "label", F.when(F.schema_of_variant("n.parent") == "STRING", F.try_variant_get("n.parent", "$", "string")))
             level = parsed.select(
                 "doc_id",
                 "attribute",
-                F.col("n.parent").alias("node"),
+                F.col("label").alias("node"),
                 "parent",
                 F.col("ordinal").cast("int").alias("ordinal"),
                 F.col("depth").cast("int").alias("depth"),
-                F.concat("path", F.array(F.col("n.parent"))).alias("path"),
+                F.concat("path", F.array("label")).alias("path"),
                 F.coalesce(F.size("n.leaves"), F.lit(0)).cast("int").alias("n_children"),
-                (F.col("n.parent").isNotNull() & F.col("n.leaves").isNotNull()).alias("well_formed"),
+                (F.col("label").isNotNull() & F.col("n.leaves").isNotNull()).alias("well_formed"),
                 F.col("n.leaves").alias("leaves"),
             )
             levels.append(level)
@@ -101,7 +119,7 @@ def document_status(docs: DataFrame, flat: DataFrame, id_col: str = "doc_id", bo
     """
     parsed = docs.select(
         F.col(id_col).alias("doc_id"),
-        F.from_json(F.col(body_col), TREES_JSON_SCHEMA).isNotNull().alias("parsed"),
+        trees_of(body_col).isNotNull().alias("parsed"),
     )
     dup = (
         flat.groupBy("doc_id", "attribute", "node")
@@ -165,7 +183,7 @@ def document_hierarchy(docs: DataFrame) -> DataFrame:
     of single-stage jobs and every later step plans against a flat relation.
     """
     local_docs = StoredTable(docs.select("doc_id", "body")).df
-    bad_body = local_docs.filter(F.from_json("body", TREES_JSON_SCHEMA).isNull()).select("doc_id").collect()
+    bad_body = local_docs.filter(trees_of("body").isNull()).select("doc_id").collect()
     if bad_body:
         raise HierarchyError(f"hierarchy document {bad_body[0]['doc_id']} is unparseable")
     flat = StoredTable(flatten_documents(local_docs))

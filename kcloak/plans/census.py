@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def _source_stamp(spark: SparkSession, path: str):
     return tuple(sorted(tuple(r) for r in meta.collect()))
 
 
+def source_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A short name for the present state of some tables: it changes with the folder and with any of their files."""
+    stamps = [_source_stamp(spark, f"{data_dir.rstrip('/')}/{table}.parquet") for table in tables]
+    return hashlib.sha1(repr(stamps).encode()).hexdigest()[:16]
+
+
 def _parsed(spark: SparkSession, data_dir: str, table: str, build):
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     key = (id(spark), table, path)

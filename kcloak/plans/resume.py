@@ -16,8 +16,8 @@ from pyspark.sql.utils import AnalysisException
 
 from kcloak.operators.search import InfeasibleError, SearchSpace, Step
 from kcloak.plans.anonymization import census_space
-from kcloak.plans.census import RELEASE_K
-from kcloak.plans.workspace import input_key, job_folder
+from kcloak.plans.census import RELEASE_K, source_key
+from kcloak.plans.workspace import job_folder
 
 TRACE_SCHEMA = "step int, attribute string, node string, k bigint, accepted boolean"
 
@@ -74,9 +74,9 @@ def resumable_search(space: SearchSpace, target_k: int, trace_dir: str, stop_aft
 def resumed_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k = 100 search trace; a run that was stopped goes on after its last persisted step.
 
-    The trace belongs to this data folder and target.
+    The trace belongs to these rows, these hierarchies and this target.
     """
-    trace_dir = f"{job_folder(spark, 'search_resume', input_key(data_dir))}/k={RELEASE_K}"
+    trace_dir = f"{job_folder(spark, 'search_resume', source_key(spark, data_dir, 'census_records', 'taxonomy_docs'))}/k={RELEASE_K}"
     with closing(census_space(spark, data_dir)) as space:
         steps = resumable_search(space, RELEASE_K, trace_dir)
     return spark.createDataFrame([(s.step, s.attribute, s.node, s.k, s.accepted) for s in steps], TRACE_SCHEMA)

@@ -41,7 +41,7 @@ NUMERIC_COLUMNS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_lo
 # Possessive repeats never back up, so a field of any length needs no stack.
 _FIELD = r'("(?:[^"]++|"(?!,))*+"|[^",][^,]*+|),'
 _WHOLE_LINE = r"\A(?:" + _FIELD + r")++\z"
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 TYPED_COLUMNS = ["file_id", "line_no"] + COLUMN_NAMES
 QUARANTINE_COLUMNS = ["file_id", "line_no", "line", "reason"]

@@ -98,3 +98,11 @@ def test_fields_of_any_length_and_one_carriage_return(spark):
     rows = {r.line_no: r for r in typed.collect()}
     assert rows[2].workclass == "a," * 50_000 and rows[5].income == "<=50K\r"
     assert {r.line_no: r.reason for r in quarantine.collect()} == {3: "unclosed_quote", 4: "field_count"}
+
+
+@pytest.mark.parametrize("age", ["39\r", "3 9", "39\n", "\r39", "39.0", "+", "99999999999"])
+def test_numbers_are_digits_once_spaces_are_trimmed(spark, age):
+    # The fields are damaged on purpose.
+    typed, quarantine = ingest_lines(_lines(spark, {1: [HEADER, GOOD.replace("39,", f"{age},", 1), GOOD.replace("39,", " +39 ,", 1)]}))
+    assert [r.age for r in typed.collect()] == [39]
+    assert [r.reason for r in quarantine.collect()] == ["bad_number"]

@@ -92,3 +92,23 @@ def test_edge_list_paths(spark):
 def test_edge_list_rejects_non_trees(spark, rows):
     with pytest.raises(H.HierarchyError):
         H.edge_list_hierarchy(_edge_list(spark, rows), "district")
+
+
+# Bodies that some parsers accept although they are not one JSON object of trees; made up for the test.
+TREE = '{"parent": "Any", "leaves": []}'
+
+
+@pytest.mark.parametrize("body", [
+    "{'sex': {'parent': 'Any', 'leaves': []}}", f'{{"sex": {TREE}}} more', f'{{"sex": {TREE}}}{{"race": {TREE}}}', f'{{"sex": {TREE}}}, {{"race": {TREE}}}',
+    f'{{"sex": {TREE}}}] x', f'{{"sex": {TREE}}}}} x', '{"sex": {"parent": 5, "leaves": []}}', '{"sex": {"parent": null, "leaves": []}}', "", "null"])
+def test_what_only_looks_like_a_document(spark, body):
+    df = spark.createDataFrame([(1, body)], "doc_id long, body string")
+    status = H.document_status(df, H.flatten_documents(df)).first()
+    assert (status.valid, status.reason, status.nodes) == (False, "unparseable", None)
+    with pytest.raises(H.HierarchyError):
+        H.document_hierarchy(df)
+
+
+def test_space_around_a_document(spark):
+    df = spark.createDataFrame([(1, f'\n {{"sex": {TREE}}} \n')], "doc_id long, body string")
+    assert H.document_hierarchy(df).count() == 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kcloak.functions.joins import StoredTable
 from kcloak.operators.diversity import DiverseSpace
 from kcloak.operators.intervals import as_leaves, interval_edges
+from kcloak.operators.partition import as_ranges, partitioned
 from kcloak.operators.people import PeopleSpace
 from kcloak.operators.search import SearchSpace
 from kcloak.plans.census import CENSUS_QIDS, RELEASE_K, SENSITIVE, census, current_census, standard_edges
@@ -18,6 +19,7 @@ from kcloak.plans.workspace import input_key, job_folder, publish
 from kcloak.sources.tables import read_table
 
 NUMBERS = ["age", "hours_per_week"]
+ANSWERS = ["age", "capital_gain", "capital_loss", "hours_per_week"]
 
 
 def publish_search(space: SearchSpace, k: int, folder: str, more=lambda release, report: report) -> DataFrame:
@@ -65,3 +67,16 @@ def anonymize_with_numbers(spark: SparkSession, data_dir: str, k: int = RELEASE_
     space = SearchSpace(as_leaves(rows, NUMBERS), edges, CENSUS_QIDS + NUMBERS, SENSITIVE)
     release = publish_search(space, k, job_folder(spark, "release_with_numbers", input_key(data_dir)))
     return release.select(*CENSUS_QIDS, *NUMBERS, SENSITIVE, "row_count")
+
+
+def census_interval_release(spark: SparkSession, data_dir: str, k: int = RELEASE_K) -> DataFrame:
+    """The numeric answers of the current census with income, as ranges that at least ``k`` rows share."""
+    rows = current_census(spark, data_dir, [*ANSWERS, SENSITIVE])
+    release = as_ranges(partitioned(rows, ANSWERS, SENSITIVE, k), ANSWERS, SENSITIVE)
+    total = rows.count()
+
+    def report(release: DataFrame) -> DataFrame:
+        parts = release.groupBy(*[c for c in release.columns if c not in (SENSITIVE, "row_count")]).agg(F.sum("row_count").alias("size"))
+        return parts.agg(F.count("*").alias("parts"), F.min("size").alias("smallest_part"), (F.lit(total) - F.sum("size")).alias("suppressed_rows"))
+
+    return publish(spark, job_folder(spark, "interval_release", input_key(data_dir)), release, report)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -219,36 +220,69 @@ def _named(label: str, name: str) -> list[tuple[int, str, str, float]]:
     return found
 
 
-def rules() -> list[dict]:
-    """Every signature rule, by priority (0 first): keyword, pattern, label and confidence."""
+def _ranked_rules() -> list[tuple[int, str, str, float]]:
+    """Priority, pattern, label and confidence of every signature rule, by priority."""
     known = [(0, f"spdx license identifier {name}", label, 1.0) for label, names in IDENTIFIERS for name in names]
     known += [(1, sentence, label, 0.95) for label, sentence in SENTENCES]
     known += [(2 + p, address, label, confidence) for p, (form, confidence) in enumerate(FORMS) if form == "{address}" for label, _, address in LICENCES]
     known += [rule for label, name, _ in LICENCES for rule in _named(label, name)]
     known += [rule for label, names in IDENTIFIERS + ABBREVIATIONS for name in names for rule in _named(label, name)]
+    return sorted(dict.fromkeys(known))
+
+
+def rules() -> list[dict]:
+    """Every signature rule, by priority (0 first): keyword, pattern, label and confidence."""
     return [{"priority": p, "keyword": keyword(f" {pattern}"), "pattern": f" {pattern}(?= )", "label": label, "confidence": confidence}
-            for p, pattern, label, confidence in sorted(dict.fromkeys(known))]
+            for p, pattern, label, confidence in _ranked_rules()]
 
 
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+# Items handled at a time, so that results are not copied again for every one of very many.
+_CHUNK = 128
+
+
+def _named_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, begin: Column, add: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``add`` yields (a list of ``kind``) for each item in order, all in one list; it also hands on a state, first ``begin``."""
+    def collected(values: Column, state: Column, step: Callable[[Column, Column], Column], made: str) -> Column:
+        return F.aggregate(values, F.struct(state.alias("state"), F.array().cast(f"array<{made}>").alias("made")), step)
+
+    def one(s: Column, item: Column) -> Column:
+        state, made = add(s["state"], item)
+        return F.struct(state.alias("state"), F.concat(s["made"], made).alias("made"))
+
+    def chunk(s: Column, part: Column) -> Column:
+        return _named_once(collected(part, s["state"], one, kind), lambda r: F.struct(
+            r["state"].alias("state"), F.concat(s["made"], F.array(r["made"])).alias("made")))
+
+    parts = _named_once(items, lambda all_: F.when(F.size(all_) > 0, F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _CHUNK).cast("int")), lambda n: F.slice(all_, n * _CHUNK + 1, F.lit(_CHUNK)))))
+    return F.coalesce(F.flatten(collected(parts, begin, chunk, f"array<{kind}>")["made"]), F.array().cast(f"array<{kind}>"))
+
+
 def _places(text: Column, pattern: Column) -> Column:
     """Start and end, in words, of every match of a pattern that begins with a word's space.
 
     Each word has one space before it, so the spaces between and within matches count words.
     """
     between, found = F.split(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0))
-    sizes = F.transform(found, lambda m, i: F.struct(_spaces(F.get(between, i)).alias("gap"), _spaces(m).alias("size")))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("all"))
+    # Side by side, both lists are made once; the text after the last match has no match beside it.
+    pairs = F.zip_with(between, found, lambda gap, m: F.struct(_spaces(gap).alias("gap"), _spaces(m).alias("size")))
+    sizes = F.filter(pairs, lambda m: m["size"].isNotNull())
 
-    def add(s: Column, m: Column) -> Column:
-        start = s["at"] + m["gap"]
+    def add(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + m["gap"]
         end = start + m["size"]
-        return F.struct(end.alias("at"), F.concat(s["all"], F.array(F.struct(start.alias("start"), end.alias("end")))).alias("all"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end")))
 
-    return F.aggregate(sizes, none, add, lambda s: s["all"])
+    return _running(sizes, F.lit(0), add, "struct<start:int,end:int>")
 
 
 def _phrase_places(text: Column, phrase: str, label: str) -> Column:
@@ -256,6 +290,33 @@ def _phrase_places(text: Column, phrase: str, label: str) -> Column:
         p["start"].alias("start"), p["end"].alias("end"), F.lit(label).alias("label")))
 
 
+_DETECTION = "struct<start:int,end:int,priority:int,label:string,confidence:double>"
+
+
+def _standing(found: Column) -> Column:
+    """Each detection once, in order of start, without those that lie within another of a higher, or with a longer one of their own, priority.
+
+    In that order, whatever can cover a detection comes before it.  So it is enough to remember, for each priority, the
+    span that ends last (of those, the longest).
+    """
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), d["priority"].alias("priority"), d["label"].alias("label"), d["confidence"].alias("confidence"))))
+    kind = "struct<start:int,back:int,priority:int,label:string,confidence:double>"
+    levels = 1 + max(p for p, *_ in _ranked_rules())
+    begin = F.struct(F.array_repeat(F.struct(F.lit(-1).alias("end"), F.lit(0).alias("before")), levels).alias("last"),
+                     F.lit(None).cast(kind).alias("previous"))
+
+    def add(s: Column, d: Column) -> tuple[Column, Column]:
+        span = F.struct((-d["back"]).alias("end"), (-d["start"]).alias("before"))
+        above = F.array_max(F.slice(s["last"], F.lit(1), d["priority"]))
+        hidden = (F.get(s["last"], d["priority"]) > span) | F.coalesce(above["end"] >= span["end"], F.lit(False)) | d.eqNullSafe(s["previous"])
+        last = F.transform(s["last"], lambda e, p: F.when((p == d["priority"]) & (span > e), span).otherwise(e))
+        return F.struct(last.alias("last"), d.alias("previous")), F.when(hidden, F.array().cast(f"array<{kind}>")).otherwise(F.array(d))
+
+    return F.transform(_running(ordered, begin, add, kind), lambda d: F.struct(
+        d["start"].alias("start"), (-d["back"]).alias("end"), d["priority"].alias("priority"), d["label"].alias("label"), d["confidence"].alias("confidence")))
+
+
 def _any_word(starts: list[str]) -> str:
     by_letter = groupby(sorted(set(starts)), key=lambda s: s[0])
     return " (?:" + "|".join(f"{letter}(?:{'|'.join(s[1:] for s in group)})" for letter, group in by_letter) + ")"
@@ -287,19 +348,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     detected = F.flatten(F.transform(fitting, lambda r: F.transform(_places(text, r["pattern"]), lambda p: F.struct(
         p["start"].alias("start"), p["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"),
         r["confidence"].alias("confidence")))))
-    found = held.select("doc_id", "n_words", "phrases", F.when(F.col("keywords").isNotNull(), F.array_distinct(detected)).alias("all"))
-
-    def suppressed(d: Column) -> Column:
-        def over(e: Column) -> Column:
-            larger = (e["end"] - e["start"]) > (d["end"] - d["start"])
-            return (e["start"] <= d["start"]) & (e["end"] >= d["end"]) & (
-                (e["priority"] < d["priority"]) | (larger & (e["priority"] == d["priority"])))
-
-        return F.exists("all", over)
-
-    standing = F.filter("all", lambda d: ~suppressed(d))
-    empty = F.array().cast("array<struct<start:int,end:int,priority:int,label:string,confidence:double>>")
-    return found.select("doc_id", "n_words", "phrases", F.coalesce(standing, empty).alias("detections"))
+    found = held.select("doc_id", "n_words", "phrases", F.when(F.col("keywords").isNotNull(), detected).alias("all"))
+    empty = F.array().cast(f"array<{_DETECTION}>")
+    return found.select("doc_id", "n_words", "phrases", F.when(F.size("all") > 0, _standing(F.col("all"))).otherwise(empty).alias("detections"))
 
 
 def summary(scanned: DataFrame) -> DataFrame:

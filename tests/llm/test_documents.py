@@ -142,3 +142,15 @@ def test_every_row_meets_the_next(spark):
     pairs = {a.doc_id: b.doc_id for a, b in zip(rows, rows[1:]) if a.range_no == b.range_no and not a.is_guest}
     order = sorted(ids)
     assert pairs == dict(zip(order, order[1:] + order[:1]))
+
+
+def test_licence_detections_in_very_many_places(spark, documents):
+    draw = random.Random(2)
+    notices = ["Licensed under the MIT License.", "GNU Lesser General Public License", "SPDX-License-Identifier: Apache-2.0", "all rights reserved", "words of no licence"]
+    texts = [" ".join(draw.choices(notices, k=n)) for n in (1, 2, 127, 128, 129, 300)]
+    for text, row in zip(texts, licenses.scan(documents(list(enumerate(texts)))).orderBy("doc_id").collect()):
+        words = " " + " ".join(re.findall("[a-z0-9]+", text.lower())) + " "
+        found = {(words[: m.start()].count(" "), words[: m.start()].count(" ") + m[0].count(" "), r["priority"], r["label"], r["confidence"])
+                 for r in licenses.rules() if f" {r['keyword']}" in words for m in re.finditer(r["pattern"], words)}
+        standing = [d for d in found if not any(e[0] <= d[0] and e[1] >= d[1] and (e[2] < d[2] or e[2] == d[2] and e[1] - e[0] > d[1] - d[0]) for e in found)]
+        assert sorted(map(tuple, row.detections)) == sorted(standing)

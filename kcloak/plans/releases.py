@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kcloak.functions.joins import StoredTable
 from kcloak.operators.diversity import DiverseSpace
 from kcloak.operators.intervals import as_leaves, interval_edges
+from kcloak.operators.lattice import most_detailed_levels
 from kcloak.operators.partition import as_ranges, partitioned
 from kcloak.operators.people import PeopleSpace
 from kcloak.operators.search import SearchSpace
@@ -80,3 +81,8 @@ def census_interval_release(spark: SparkSession, data_dir: str, k: int = RELEASE
         return parts.agg(F.count("*").alias("parts"), F.min("size").alias("smallest_part"), (F.lit(total) - F.sum("size")).alias("suppressed_rows"))
 
     return publish(spark, job_folder(spark, "interval_release", input_key(data_dir)), release, report)
+
+
+def full_domain_search(spark: SparkSession, data_dir: str, k: int = RELEASE_K) -> DataFrame:
+    """Every most detailed combination of hierarchy levels at which the census, as delivered, is still ``k``-anonymous."""
+    return most_detailed_levels(census(spark, data_dir), standard_edges(spark, data_dir), CENSUS_QIDS, SENSITIVE, k)

@@ -6,7 +6,7 @@ are tried in that order of priority.  A rule runs only on texts that hold its
 keyword, the longest words that its pattern can't match without; that spares nearly all texts nearly all rules.  Where detections
 overlap, one that lies within another is suppressed if the other has at least
 its priority, so "GNU Lesser General Public License" does not also count as
-the plain GPL.
+the plain GPL.  Every identifier of an SPDX expression such as "Apache-2.0 OR MIT" counts.
 
 Three phrases are counted besides, in every text and never suppressed:
 ``cc by``, ``general public license`` and ``all rights reserved``, wherever
@@ -222,7 +222,7 @@ def _named(label: str, name: str) -> list[tuple[int, str, str, float]]:
 
 def _ranked_rules() -> list[tuple[int, str, str, float]]:
     """Priority, pattern, label and confidence of every signature rule, by priority."""
-    known = [(0, f"spdx license identifier {name}", label, 1.0) for label, names in IDENTIFIERS for name in names]
+    known = [(0, f"spdx(?: license identifier)? {name}", label, 1.0) for label, names in IDENTIFIERS for name in names]
     known += [(1, sentence, label, 0.95) for label, sentence in SENTENCES]
     known += [(2 + p, address, label, confidence) for p, (form, confidence) in enumerate(FORMS) if form == "{address}" for label, _, address in LICENCES]
     known += [rule for label, name, _ in LICENCES for rule in _named(label, name)]
@@ -236,6 +236,15 @@ def rules() -> list[dict]:
             for p, pattern, label, confidence in _ranked_rules()]
 
 
+def _tagged_alternatives(text: Column) -> Column:
+    """``text`` with "spdx" for each "or" and "and" between identifiers of one SPDX expression, so that all of them are tagged."""
+    names = "|".join(sorted((name for _, names in IDENTIFIERS for name in names), key=len, reverse=True))
+    exception = r"(?: with(?: [a-z0-9]+){1,3} (?:exception|note)(?: [0-9]+){0,2})?"
+    # \G goes on where the last replacement ended: after an operator of the same expression.
+    joined = rf"(\G(?!^)| spdx license identifier)( (?:{names}){exception}) (?:or|and)(?= )"
+    return F.when(F.contains(text, F.lit(" spdx license identifier ")), F.regexp_replace(text, joined, "$1$2 spdx")).otherwise(text)
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -331,6 +340,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     lowered = F.translate(F.coalesce(text_col, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     spaced = F.concat(F.lit(" "), F.regexp_replace(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++", " "), F.lit(" "))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.regexp_replace(spaced, "^ +| +$", " ").alias("text"))
+    texts = texts.withColumn("text", _tagged_alternatives(F.col("text")))
     text = F.col("text")
 
     nothing = F.array().cast("array<struct<start:int,end:int,label:string>>")

@@ -107,6 +107,9 @@ def test_licence_mentions_without_the_usual_words(spark, documents):
                 "https://creativecommons.org/publicdomain/zero/1.0/": "cc0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
                 "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "GPLv3": "gpl-3.0", "LGPL": "lgpl",
                 "Permission is hereby granted, free of charge, to": "mit", "Redistribution and use in source and binary forms, with": "bsd",
+                "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit", "SPDX-License-Identifier: (ISC AND Zlib) OR Ruby": "isc,ruby,zlib",
+                "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT": "gpl-2.0,mit",
+                "SPDX-License-Identifier: MIT. Documentation and Ruby code": "mit", "Python or Ruby and MIT": "",
                 "published by MIT Press": ""}
     found = {r.doc_id: r.labels for r in licenses.summary(licenses.scan(documents(list(enumerate(mentions))))).collect()}
     assert [found[n] for n in range(len(mentions))] == list(mentions.values())

@@ -60,15 +60,17 @@ def approx_qid_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_scores(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Specialization scores estimated from a seeded Bernoulli sample of the census.
+    """Specialization scores estimated from a seeded sample of the census.
 
+    A hash of record_id and seed chooses the records, so the same ones are taken however the table is partitioned.
     Counts from the sample are scaled by 1 / fraction, so loss_estimate is in
     full-table rows and score_estimate is comparable with the exact score;
     entropies and gains are ratios and need no scaling.
     """
     edges = standard_edges(spark, data_dir)
     labels = StoredTable(identity_labels(edges))
-    sample = census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE).sample(fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
+    sample = census(spark, data_dir).filter(draw < fraction).select(*CENSUS_QIDS, SENSITIVE)
     counts = CandidateCounts(recode(sample, labels, CENSUS_QIDS), edges, CENSUS_QIDS, SENSITIVE)
     s = counts.specialization_scores()
     loss = F.col("loss") / F.lit(fraction)

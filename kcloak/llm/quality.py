@@ -78,7 +78,11 @@ def _repeated_words(placed: Column) -> Column:
 
 
 def assess(docs: DataFrame, weights: list[float], least: float = LEAST_SCORE, text_col: str = "text") -> DataFrame:
-    """Every row as a struct ``document`` beside its counts, ``score``, ``base_failed`` and ``kept``."""
+    """Every row as a struct ``document`` beside its counts, ``score``, ``base_failed`` and ``kept``.
+
+    To filter by these columns, write the result first or use ``keep_good``: Spark would move the filter below the steps
+    that cut texts into words and repeat them for every run of words.
+    """
     text, words, runs = F.col("text"), F.col("words"), F.col("runs")
     space = r"[ \t-\r]+"
     cut = docs.select(F.struct("*").alias("document"), F.coalesce(text_col, F.lit("")).alias("text")).select(

@@ -9,7 +9,7 @@ from kcloak.operators.synth import CENSUS_COLUMNS, expand, value_lists
 from kcloak.plans.census import CENSUS_QIDS, SENSITIVE
 from kcloak.plans.releases import publish_search
 from kcloak.sources.csv_folder import read_csv_folder
-from kcloak.sources.csv_io import write_csv
+from kcloak.sources.csv_io import write_one_csv
 
 
 def release_csv_folder(spark: SparkSession, path: str, edges: DataFrame, k: int, out_dir: str) -> DataFrame:
@@ -29,5 +29,5 @@ def expand_csv_folder(spark: SparkSession, path: str, out_path: str, target: int
     """
     rows = read_csv_folder(spark, path, CENSUS_COLUMNS)
     expanded = expand(rows, target, seed, value_lists(edges))
-    write_csv(expanded, out_path, single_file=True)
+    write_one_csv(expanded, out_path)
     return expanded

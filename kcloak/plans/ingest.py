@@ -9,7 +9,7 @@ from kcloak.operators.synth import CENSUS_COLUMNS, expand, value_lists
 from kcloak.plans.anonymization import release_census
 from kcloak.plans.census import RELEASE_K, census, standard_edges
 from kcloak.plans.workspace import fresh_folder, input_key, job_folder
-from kcloak.sources.csv_io import read_csv, write_csv
+from kcloak.sources.csv_io import read_csv, write_csv, write_one_csv
 from kcloak.sources.csv_lines import judge_lines, split_judged, strict_scan
 from kcloak.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def write_expansion(spark: SparkSession, rows: DataFrame, edges: DataFrame, out:
     """
     target = factor * rows.count()
     expanded = expand(rows, target, EXPANSION_SEED, value_lists(edges))
-    write_csv(expanded, f"{out}/expanded", single_file=True)
+    write_one_csv(expanded, f"{out}/expanded")
     return expanded
 
 

@@ -6,8 +6,11 @@ import tempfile
 
 import pytest
 
+from kcloak.sources import csv_io
 from kcloak.sources.csv_io import read_csv, write_csv
 from kcloak.sources.csv_lines import HEADER_NAMES, ingest_lines, strict_scan
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 HEADER = ",".join(HEADER_NAMES)
 GOOD = "39,State,77516,Bachelor,13,Single,Clerical,Not-In-Family,White,Male,2174,0,40,United-States,<=50K"
@@ -106,3 +109,18 @@ def test_numbers_are_digits_once_spaces_are_trimmed(spark, age):
     typed, quarantine = ingest_lines(_lines(spark, {1: [HEADER, GOOD.replace("39,", f"{age},", 1), GOOD.replace("39,", " +39 ,", 1)]}))
     assert [r.age for r in typed.collect()] == [39]
     assert [r.reason for r in quarantine.collect()] == ["bad_number"]
+
+
+def test_one_file_holds_the_rows_of_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 7)
+    df = spark.range(100).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit(' a,"\n'), "id")).alias("text")).repartition(5)
+    for name, rows in (("all", df), ("none", df.limit(0))):
+        path = f"{tmp_path}/{name}"
+        csv_io.write_one_csv(rows, path)
+        files = sorted(f for f in os.listdir(path) if not f.startswith("."))
+        assert len(files) == 2 and files[0] == "_SUCCESS"
+        with open(f"{path}/{files[1]}") as text:
+            assert text.readline() == "id,text\n"
+        assert sorted(read_csv(spark, path, df.schema).collect()) == sorted(rows.collect())
+        with pytest.raises(AnalysisException):
+            csv_io.write_one_csv(rows, path)

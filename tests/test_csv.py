@@ -124,3 +124,10 @@ def test_one_file_holds_the_rows_of_all_tasks(spark, tmp_path, monkeypatch):
         assert sorted(read_csv(spark, path, df.schema).collect()) == sorted(rows.collect())
         with pytest.raises(AnalysisException):
             csv_io.write_one_csv(rows, path)
+
+
+def test_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    write_csv(spark.range(100).coalesce(1), f"{tmp_path}/out")
+    assert len([f for f in os.listdir(f"{tmp_path}/out") if f.endswith(".csv")]) == 10
+    assert read_csv(spark, f"{tmp_path}/out", spark.range(1).schema).count() == 100

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from kcloak.functions.lineage import materialize
 from kcloak.operators.synth import CENSUS_COLUMNS, expand, value_lists
 from kcloak.plans.anonymization import release_census
 from kcloak.plans.census import RELEASE_K, census, standard_edges
@@ -76,7 +77,8 @@ def csv_expansion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, rejected = strict_scan(extract_lines(spark, data_dir))
     out = fresh_folder(spark, "csv_expansion")
     rejected.write.parquet(f"{out}/rejected_files")
-    return write_expansion(spark, rows.select(*CENSUS_COLUMNS), standard_edges(spark, data_dir), out)
+    # Parsed once for counting, writing and returning.
+    return write_expansion(spark, materialize(rows.select(*CENSUS_COLUMNS)), standard_edges(spark, data_dir), out)
 
 
 def write_expansion(spark: SparkSession, rows: DataFrame, edges: DataFrame, out: str, factor: int = 2) -> DataFrame:

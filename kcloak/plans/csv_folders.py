@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kcloak.functions.lineage import materialize
 from kcloak.operators.search import SearchSpace
 from kcloak.operators.synth import CENSUS_COLUMNS, expand, value_lists
 from kcloak.plans.census import CENSUS_QIDS, SENSITIVE
@@ -27,7 +28,7 @@ def expand_csv_folder(spark: SparkSession, path: str, out_path: str, target: int
 
     ``out_path`` must not exist.  The rows are returned as they were made, in parallel, not read from the one file.
     """
-    rows = read_csv_folder(spark, path, CENSUS_COLUMNS)
+    rows = materialize(read_csv_folder(spark, path, CENSUS_COLUMNS))  # parsed once for counting, writing and returning
     expanded = expand(rows, target, seed, value_lists(edges))
     write_one_csv(expanded, out_path)
     return expanded

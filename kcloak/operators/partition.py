@@ -37,13 +37,13 @@ def _splits(rows: DataFrame, columns: Sequence[str], k: int, widths: Sequence[in
     return parts.filter(fits).groupBy("part").agg(best.alias("best")).select("part", (-F.col("best.first")).alias("number"), "best.median")
 
 
-def partitioned(df: DataFrame, columns: Sequence[str], sensitive: str, k: int) -> DataFrame:
+def partitioned(df: DataFrame, columns: Sequence[str], sensitive: str, k: int, weight: str | None = None) -> DataFrame:
     """``columns``, ``sensitive``, ``w`` (equal rows) and ``part`` of all complete rows, in parts of at least ``k`` that cannot be split.
 
-    Columns must hold whole numbers.  Ties between columns go to the one named first.
+    Columns must hold whole numbers.  ``weight`` names a column of row counts when equal rows are collapsed already.  Ties between columns go to the one named first.
     """
     keys = [*columns, sensitive]
-    rows = materialize(compress(df.filter(complete(keys)), keys, out="w").withColumn("part", F.lit("")))
+    rows = materialize(compress(df.filter(complete(keys)), keys, weight=weight, out="w").withColumn("part", F.lit("")))
     whole = rows.agg(F.coalesce(F.sum("w"), F.lit(0)).alias("rows"), *[(F.max(c) - F.min(c)).alias(c) for c in columns]).first()
     if whole["rows"] < k:
         raise InfeasibleError(f"complete rows ({whole['rows']}) are fewer than k = {k}")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kcloak.functions.joins import StoredTable
+from kcloak.functions.lineage import materialize
 from kcloak.operators.diversity import DiverseSpace
 from kcloak.operators.intervals import as_leaves, interval_edges
 from kcloak.operators.lattice import most_detailed_levels
+from kcloak.operators.measure import compress
 from kcloak.operators.partition import as_ranges, partitioned
 from kcloak.operators.people import PeopleSpace
 from kcloak.operators.search import SearchSpace
@@ -72,9 +74,10 @@ def anonymize_with_numbers(spark: SparkSession, data_dir: str, k: int = RELEASE_
 
 def census_interval_release(spark: SparkSession, data_dir: str, k: int = RELEASE_K) -> DataFrame:
     """The numeric answers of the current census with income, as ranges that at least ``k`` rows share."""
-    rows = current_census(spark, data_dir, [*ANSWERS, SENSITIVE])
-    release = as_ranges(partitioned(rows, ANSWERS, SENSITIVE, k), ANSWERS, SENSITIVE)
-    total = rows.count()
+    # Current rows are found once; parts and the report are made from their counts.
+    rows = materialize(compress(current_census(spark, data_dir, [*ANSWERS, SENSITIVE]), [*ANSWERS, SENSITIVE], out="rows"))
+    release = as_ranges(partitioned(rows, ANSWERS, SENSITIVE, k, weight="rows"), ANSWERS, SENSITIVE)
+    total = rows.agg(F.sum("rows")).first()[0]
 
     def report(release: DataFrame) -> DataFrame:
         parts = release.groupBy(*[c for c in release.columns if c not in (SENSITIVE, "row_count")]).agg(F.sum("row_count").alias("size"))

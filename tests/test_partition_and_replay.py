@@ -44,6 +44,12 @@ def test_parts_equal_plain_recursion(spark, k):
         partitioned(df, ["a", "b"], "s", 401)
 
 
+def test_parts_of_counted_rows(spark):
+    counted = spark.createDataFrame([(1, "x", 3), (2, "x", 2), (9, "y", 4), (None, "y", 7)], "a int, s string, n long")
+    found = as_ranges(partitioned(counted, ["a"], "s", 4, weight="n"), ["a"], "s").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, "x", 5), (9, 9, "y", 4)]
+
+
 def test_census_interval_release(spark, small_dir):
     release = releases.census_interval_release(spark, small_dir)
     sizes = release.groupBy(*release.columns[:8]).agg(F.sum("row_count").alias("n"))

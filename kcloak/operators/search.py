@@ -130,13 +130,13 @@ class SearchSpace:
     a tree in ``edges`` under the same name, or under ``attribute_of[q]``);
     ``sensitive`` the sensitive column; ``weight`` optionally names a column
     of row counts when ``df`` is already collapsed.  Raw values are matched to
-    nodes with trimming, rows are collapsed to weighted tuples and the result
-    persisted.
+    nodes with trimming, unless ``matched`` says that they are nodes already, rows
+    are collapsed to weighted tuples and the result persisted.
     """
 
     def __init__(
         self, df: DataFrame, edges: DataFrame, qids: Sequence[str], sensitive: str,
-        attribute_of: Mapping[str, str] | None = None, weight: str | None = None,
+        attribute_of: Mapping[str, str] | None = None, weight: str | None = None, matched: bool = False,
     ):
         self.spark: SparkSession = df.sparkSession
         self.qids = list(qids)
@@ -146,14 +146,12 @@ class SearchSpace:
         self.attribute_of = {q: (attribute_of or {}).get(q, q) for q in self.qids}
         self.attributes = [self.attribute_of[q] for q in self.qids]
         self.edges = edges.filter(F.col("attribute").isin(self.attributes))
-        labels = identity_labels(self.edges)
-        # Collapse identical raw rows first (one hash aggregate with a map-side
-        # phase), so trimming and lookups run once per distinct raw tuple.
-        cols = [*self.qids, F.col(sensitive).alias(self.sensitive_name), *([weight] if weight else [])]
+        # Most raw rows differ before their values are matched, so they are collapsed once, after that.
+        nodes = df.select(*self.qids, F.col(sensitive).alias(self.sensitive_name), *([weight] if weight else []))
         sensitive = self.sensitive_name
-        raw = compress(df.select(*cols), self.qids + [sensitive], weight=weight, out="w")
-        nodes = recode(raw, labels, self.qids, self.attribute_of)
-        self.compressed = compress(nodes, self.qids + [sensitive], weight="w", out="w").persist(StorageLevel.MEMORY_AND_DISK)
+        if not matched:
+            nodes = recode(nodes, identity_labels(self.edges), self.qids, self.attribute_of)
+        self.compressed = compress(nodes, self.qids + [sensitive], weight=weight, out="w").persist(StorageLevel.MEMORY_AND_DISK)
         self.counts = CandidateCounts(self.compressed, self.edges, self.qids, sensitive, "w", self.attribute_of)
         tot = self.compressed.agg(
             F.coalesce(F.sum("w"), F.lit(0)).alias("rows"),
@@ -239,14 +237,18 @@ class SearchSpace:
         return self.k_at_steps([step])[step]
 
     # ---- search ------------------------------------------------------
-    def search(self, target_k: int) -> SearchOutcome:
+    def _begun(self, target_k: int) -> SearchOutcome:
+        """The outcome before the first step."""
         if target_k is None or target_k < 1:
             raise ValueError("target k must be at least 1")
         k0 = self.initial_k
         if k0 is None or k0 < target_k:
             raise InfeasibleError(f"k is {k0 or 0} even under the most general labels, below {target_k}")
-        outcome = SearchOutcome(target_k, k0)
-        if k0 == target_k:
+        return SearchOutcome(target_k, k0)
+
+    def search(self, target_k: int) -> SearchOutcome:
+        outcome = self._begun(target_k)
+        if outcome.initial_k == target_k:
             return outcome
         order = self.order()
         n = len(order)

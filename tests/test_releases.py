@@ -7,7 +7,7 @@ from kcloak.operators.diversity import DiverseSpace
 from kcloak.operators.hierarchy import edge_list_hierarchy
 from kcloak.operators.intervals import as_leaves, interval_edges, interval_tree
 from kcloak.operators.people import PeopleSpace
-from kcloak.operators.search import InfeasibleError, SearchSpace
+from kcloak.operators.search import InfeasibleError, SearchSpace, Step
 from kcloak.plans import releases
 from kcloak.plans.census import CENSUS_QIDS, SENSITIVE, census, current_census
 from kcloak.plans.workspace import current_report, input_key, job_folder
@@ -60,10 +60,22 @@ def test_k_in_people_after_every_step(visits, edges):
         got = {(r.x, r.y, r.s): (r.row_count, r.people, r.class_people) for r in space.release(n).collect()}
         assert got == {(*labels, s): (sum(a == s for a, _ in rows), len({w for a, w in rows if a == s}), len({w for _, w in rows}))
                        for labels, rows in plain.items() for s in {a for a, _ in rows}}
+    for k in range(1, 11):
+        first = next((n for n in steps if expected[n] <= k), steps[-1])
+        assert space.search(k).accepted_steps == (first - 1 if expected[first] < k else first)
     with pytest.raises(InfeasibleError):
         space.search(11)
 
 
+def test_a_search_for_people_measures_few_steps(spark, monkeypatch):
+    order = [Step(n, "x", str(n), 1.0) for n in range(1, 1001)]
+    space = PeopleSpace.__new__(PeopleSpace)
+    space._people, space._order, space._k, asked = 5000, order, {}, []
+    monkeypatch.setattr(space, "k_at", lambda step: asked.append(step) or 2000 - 2 * step)
+    assert [space.search(k).accepted_steps for k in (101, 100)] == [949, 950]
+    assert len(asked) < 60
+
+
 @pytest.mark.parametrize("most", [50, 85, 95, 100])
 def test_cuts_that_give_an_answer_away_do_not_count(visits, edges, most):
     space = DiverseSpace(visits, edges, ["x", "y"], "s", most)

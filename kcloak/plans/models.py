@@ -55,9 +55,8 @@ def _published_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     edges = standard_edges(spark, data_dir)
     rows = census(spark, data_dir).select(*CENSUS_QIDS, SENSITIVE, (F.col("record_id") % 2 == 0).alias("train"))
     keys = rows.columns
-    nodes = recode(compress(rows, keys, out="w"), identity_labels(edges), CENSUS_QIDS)
-    raw = materialize(compress(nodes, keys, weight="w", out="w"))
-    with closing(SearchSpace(raw, edges, CENSUS_QIDS, SENSITIVE, weight="w")) as space:
+    raw = materialize(compress(recode(rows, identity_labels(edges), CENSUS_QIDS), keys, out="w"))
+    with closing(SearchSpace(raw, edges, CENSUS_QIDS, SENSITIVE, weight="w", matched=True)) as space:
         labels = space.cut_label_table(space.search(RELEASE_K).accepted_steps)
     raw = raw.filter(complete([*CENSUS_QIDS, SENSITIVE]))
     return materialize(compress(recode(raw, labels, CENSUS_QIDS), keys, weight="w", out="w")), raw

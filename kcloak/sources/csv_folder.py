@@ -19,10 +19,11 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kcloak.functions.text import trim_controls
 from kcloak.sources.csv_io import READ_OPTIONS, restored
 
 # From narrow to wide; text is what remains.
@@ -43,6 +44,16 @@ def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[s
     return dict(found)
 
 
+def fits(text: Column, kind: str) -> Column:
+    """Whether ``text`` is null or a number of type ``kind``.
+
+    Failing to read a word as a fraction is slow, so only text that begins like a number, or names one, is tried.
+    """
+    bare = trim_controls(text)
+    likely = F.lit(kind != "double") | F.substring(bare, 1, 1).isin(*"0123456789+-.") | F.lower(bare).isin("nan", "inf", "infinity")
+    return text.isNull() | F.when(likely, text.try_cast(kind)).isNotNull()
+
+
 def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of all records below ``path``, typed by their values.
 
@@ -61,10 +72,9 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> D
         schema = StructType([StructField(f"c{n}", StringType()) for n in range(len(names))])
         rows = spark.read.options(**READ_OPTIONS, enforceSchema=True).schema(schema).csv(files)
         parts.append(rows.select(*[restored(F.col(f"c{names.index(c)}")).alias(c) for c in columns]))
-        fits = [F.coalesce(F.bool_and(F.col(f"c{names.index(c)}").isNull() | F.col(f"c{names.index(c)}").try_cast(t).isNotNull()), F.lit(True))
-                for c in columns for t in NUMBER_TYPES]
+        fitting = [F.coalesce(F.bool_and(fits(F.col(f"c{names.index(c)}"), t)), F.lit(True)) for c in columns for t in NUMBER_TYPES]
         any_value = [F.count(f"c{names.index(c)}") > 0 for c in columns]
-        checks.append(rows.agg(F.array(*fits).alias("fits"), F.array(*any_value).alias("filled"), F.max(F.xxhash64("*")).alias("read")))
+        checks.append(rows.agg(F.array(*fitting).alias("fits"), F.array(*any_value).alias("filled"), F.max(F.xxhash64("*")).alias("read")))
     verdicts = reduce(DataFrame.union, checks).collect()
     typed = []
     for n, column in enumerate(columns):

@@ -6,6 +6,7 @@ import pytest
 from kcloak.plans import csv_folders
 from kcloak.plans.anonymization import anonymize_table
 from kcloak.plans.census import CENSUS_COLUMNS, CENSUS_QIDS, SENSITIVE, census, standard_edges
+from kcloak.sources import csv_folder
 from kcloak.sources.csv_folder import read_csv_folder
 from kcloak.sources.csv_io import write_csv
 from pyspark.sql import functions as F
@@ -66,3 +67,10 @@ def test_expansion_keeps_every_row(spark, small_dir, tmp_path):
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
     with pytest.raises(Exception, match="(?i)exist"):
         csv_folders.expand_csv_folder(spark, path, out, 1, standard_edges(spark, small_dir))
+
+
+def test_words_are_not_tried_as_fractions(spark):
+    texts = ["1", " 2.5\t", "-.5", "+1e3", "NaN", "nan", "+Infinity", "inf", "7d", "Never", "India", "-", "", " ", "0x1p3", "1,5", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for kind in csv_folder.NUMBER_TYPES:
+        assert df.filter(csv_folder.fits(df.t, kind) != (df.t.isNull() | df.t.try_cast(kind).isNotNull())).count() == 0

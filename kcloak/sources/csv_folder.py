@@ -47,10 +47,10 @@ def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[s
 def fits(text: Column, kind: str) -> Column:
     """Whether ``text`` is null or a number of type ``kind``.
 
-    Failing to read a word as a fraction is slow, so only text that begins like a number, or names one, is tried.
+    Failing to read a word as a number is slow, so only text that begins like a number, or names one, is tried.
     """
     bare = trim_controls(text)
-    likely = F.lit(kind != "double") | F.substring(bare, 1, 1).isin(*"0123456789+-.") | F.lower(bare).isin("nan", "inf", "infinity")
+    likely = F.substring(bare, 1, 1).isin(*"0123456789+-.\x7f") | F.lower(bare).isin("nan", "inf", "infinity")
     return text.isNull() | F.when(likely, text.try_cast(kind)).isNotNull()
 
 
@@ -72,13 +72,16 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> D
         schema = StructType([StructField(f"c{n}", StringType()) for n in range(len(names))])
         rows = spark.read.options(**READ_OPTIONS, enforceSchema=True).schema(schema).csv(files)
         parts.append(rows.select(*[restored(F.col(f"c{names.index(c)}")).alias(c) for c in columns]))
-        fitting = [F.coalesce(F.bool_and(fits(F.col(f"c{names.index(c)}"), t)), F.lit(True)) for c in columns for t in NUMBER_TYPES]
-        any_value = [F.count(f"c{names.index(c)}") > 0 for c in columns]
-        checks.append(rows.agg(F.array(*fitting).alias("fits"), F.array(*any_value).alias("filled"), F.max(F.xxhash64("*")).alias("read")))
-    verdicts = reduce(DataFrame.union, checks).collect()
+        # One row for each value: a single expression over all columns would be too long for Java to compile.
+        values = rows.select(F.xxhash64("*").alias("read"), F.posexplode(F.array(*[F.col(f"c{names.index(c)}") for c in columns])).alias("column", "value"))
+        checks.append(values.groupBy("column").agg(
+            F.array(*[F.bool_and(fits(F.col("value"), t)) for t in NUMBER_TYPES]).alias("fits"), (F.count("value") > 0).alias("filled"), F.max("read").alias("read")))
+    verdicts = defaultdict(list)
+    for v in reduce(DataFrame.union, checks).collect():
+        verdicts[v["column"]].append(v)
     typed = []
     for n, column in enumerate(columns):
-        fitting = [t for m, t in enumerate(NUMBER_TYPES) if all(v["fits"][n * len(NUMBER_TYPES) + m] for v in verdicts)]
-        filled = any(v["filled"][n] for v in verdicts)
+        fitting = [t for m, t in enumerate(NUMBER_TYPES) if all(v["fits"][m] for v in verdicts[n])]
+        filled = any(v["filled"] for v in verdicts[n])
         typed.append(F.col(column).cast(fitting[0]).alias(column) if fitting and filled else F.col(column))
     return reduce(DataFrame.union, parts).select(*typed)

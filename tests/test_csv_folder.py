@@ -69,8 +69,8 @@ def test_expansion_keeps_every_row(spark, small_dir, tmp_path):
         csv_folders.expand_csv_folder(spark, path, out, 1, standard_edges(spark, small_dir))
 
 
-def test_words_are_not_tried_as_fractions(spark):
-    texts = ["1", " 2.5\t", "-.5", "+1e3", "NaN", "nan", "+Infinity", "inf", "7d", "Never", "India", "-", "", " ", "0x1p3", "1,5", None]
+def test_words_are_told_from_numbers(spark):
+    texts = ["1", " 2.5\t", "-.5", "+1e3", "NaN", "nan", "+Infinity", "inf", "7d", "Never", "India", "-", "", " ", "0x1p3", "1,5", "\x7f5", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for kind in csv_folder.NUMBER_TYPES:
         assert df.filter(csv_folder.fits(df.t, kind) != (df.t.isNull() | df.t.try_cast(kind).isNotNull())).count() == 0

@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 from kcloak.functions.joins import StoredTable
+from kcloak.operators import upsert
 from kcloak.operators.hierarchy import edge_list_hierarchy, subtree_path_table
 from kcloak.operators.recode import recode, subtree_labels
 from kcloak.operators.search import SearchSpace
@@ -85,3 +86,19 @@ def test_records_merge_into_the_current_table(spark):
     for updates, expected in ((first, {(1, "b"), (2, "c")}), (first, {(1, "b"), (2, "c")}),
                               (spark.createDataFrame([(2, 5, "d"), (1, 1, "old"), (3, 1, "e")], schema), {(1, "b"), (2, "d"), (3, "e")})):
         assert {(r.record_id, r.job) for r in audits.merge_into_table(spark, updates, folder).collect()} == expected
+
+
+def test_records_are_sorted_only_once_their_keys_are_together(spark):
+    rows = spark.createDataFrame([(n % 50, n, f"text {n}") for n in range(200)], "record_id long, received_at int, job string")
+    latest = upsert.latest_per_key(rows, "record_id", "received_at")
+    assert {tuple(r) for r in latest.collect()} == {(n % 50, n, f"text {n}") for n in range(150, 200)}
+    final = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Sort [") == 1
+
+
+def test_keys_delivered_often_give_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "OFTEN", 3)
+    rows = [(1, n, f"a{n}") for n in range(9)] + [(None, n, f"b{n}") for n in range(5)] + [(2, 1, "c"), (2, 2, None), (3, None, "d")]
+    table = spark.createDataFrame(rows + rows[:1], "record_id long, received_at int, job string")
+    latest = upsert.latest_per_key(table, "record_id", "received_at").collect()
+    assert sorted(map(tuple, latest), key=str) == sorted([(1, 8, "a8"), (None, 4, "b4"), (2, 2, None), (3, None, "d")], key=str)

@@ -131,3 +131,9 @@ def test_files_stay_small(spark, tmp_path, monkeypatch):
     write_csv(spark.range(100).coalesce(1), f"{tmp_path}/out")
     assert len([f for f in os.listdir(f"{tmp_path}/out") if f.endswith(".csv")]) == 10
     assert read_csv(spark, f"{tmp_path}/out", spark.range(1).schema).count() == 100
+
+
+def test_strict_scan_parses_every_line_once(extracts):
+    rows, _ = strict_scan(extracts)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan and "regexp" not in plan
